@@ -50,14 +50,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def table_exists(tables_dir: str, name: str) -> bool:
-    path = table_path(tables_dir, name)
+def path_exists(path: str) -> bool:
+    """Whether a local path exists; paths on remote file systems count as present."""
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" in local:
         return True
     return os.path.exists(local)
 
 
+def table_exists(tables_dir: str, name: str) -> bool:
+    return path_exists(table_path(tables_dir, name))
+
+
+def table_stream_path(tables_dir: str, name: str) -> str:
+    """A path a file stream source can watch for one stored table.
+
+    File stream sources take folders or glob patterns.  A table stored as a
+    folder of part files is watched as that folder; a table stored as one
+    file is watched through a pattern matching exactly that file name.
+    """
+    path = table_path(tables_dir, name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local or os.path.isdir(local):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def write_table(df: DataFrame, path: str) -> str:
     """Replace the table at ``path``; a rerun leaves an identical table."""
     df.write.mode("overwrite").parquet(path)
