@@ -7,11 +7,11 @@ projections and filters of later steps reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerloom.sources import paths
+
 MONEY = T.DecimalType(12, 2)
 
 #: The eleven columns of a landed order row, in table order.
@@ -51,11 +51,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def path_exists(path: str) -> bool:
-    """Whether a local path exists; paths on remote file systems count as present."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local:
-        return True
-    return os.path.exists(local)
+    """Whether a path exists on the file system Spark reads it from."""
+    return paths.exists(path)
 
 
 def table_exists(tables_dir: str, name: str) -> bool:
@@ -70,8 +67,7 @@ def table_stream_path(tables_dir: str, name: str) -> str:
     file is watched through a pattern matching exactly that file name.
     """
     path = table_path(tables_dir, name)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local or os.path.isdir(local):
+    if paths.is_dir(path):
         return path
     return f"{path[:-1]}[{path[-1]}]"
 

@@ -10,13 +10,12 @@ read.  This assumes one writer per table at a time.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.session import run_clock
+from ledgerloom.sources.paths import exists as _exists
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -25,11 +24,6 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
-def _exists(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local:
-        return False
-    return os.path.exists(local)
 
 
 def _commits_path(table: str) -> str:
