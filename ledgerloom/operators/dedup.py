@@ -85,3 +85,28 @@ def duplicate_rows(df: DataFrame, key: str = "order_id") -> DataFrame:
     """Every row whose non-null key is shared with at least one other row."""
     dup = duplicate_keys(df.filter(F.col(key).isNotNull()), key).select(key)
     return df.join(dup, on=key, how="left_semi").select(*df.columns)
+
+
+def latest_rank_key(by: Column, columns: Sequence[str]) -> Column:
+    """A struct whose ascending order is 'newest ``by`` first, then smallest ``columns``, nulls last'.
+
+    ``min`` of this struct per key picks the same row as ``keep_latest``, but
+    as a plain aggregate: it combines map-side, and a streaming aggregation
+    can keep it in its state store.  Each value is preceded by a null flag so
+    nulls sort last; ``by`` is negated so the newest time sorts first.  The
+    row's values are fields of the struct under their own names.
+    """
+    fields = [by.isNull().alias("_by_missing"), (-F.unix_micros(by)).alias("_by_newest")]
+    for c in columns:
+        fields += [F.col(c).isNull().alias(f"_{c}_missing"), F.col(c).alias(c)]
+    return F.struct(*fields)
+
+
+def newest_rows(df: DataFrame, key: str, by: Column, columns: Sequence[str]) -> DataFrame:
+    """The newest row per ``key`` as an aggregate (``key`` plus ``columns``).
+
+    Equal to ``keep_latest`` with the same order; usable on a stream, where
+    the state store keeps one ranked struct per key.
+    """
+    best = df.groupBy(key).agg(F.min(latest_rank_key(by, columns)).alias("_best"))
+    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in columns])
