@@ -49,11 +49,15 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(f"{table}/v={v}")
 
 
-def commit_new_version(spark: SparkSession, table: str, df: DataFrame, note: str = "") -> int:
+def commit_new_version(spark: SparkSession, table: str, df: DataFrame, note: str = "",
+                       partition_by: list[str] | None = None) -> int:
     """Write ``df`` as the next version and commit it; return the version number."""
     v = latest_version(spark, table)
     nxt = 0 if v is None else v + 1
-    df.write.mode("overwrite").parquet(f"{table}/v={nxt}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table}/v={nxt}")
     row = spark.createDataFrame([(nxt, run_clock(), note)], COMMIT_SCHEMA)
     row.write.mode("append").parquet(_commits_path(table))
     return nxt
