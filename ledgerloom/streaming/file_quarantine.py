@@ -22,7 +22,8 @@ the ``true`` side.  The clean table is the ``false`` side plus, per order id,
 the newest row among those whose only reason is the duplicated id (they stay
 in quarantine too).  Rule failure counts come from the quarantine side's
 reason lists in one aggregation.  Each table is a new committed version, so
-readers never see a half-written run.
+readers never see a half-written run.  A run that finds no new file and no
+new column publishes nothing new.
 """
 
 from __future__ import annotations
@@ -91,10 +92,14 @@ class FileQuarantine:
     def run(self) -> DataFrame:
         """Append newly landed files, re-check all rows, publish the tables; return the clean table."""
         ing = self.ingestion()
+        before = (ing.commits().count(), ing.stored_columns())
         if self.evolve:
             ing.run_until_settled()
         else:
             ing.run()
+        published = versions.latest_version(self.spark, f"{self.root}/clean") is not None
+        if published and (ing.commits().count(), ing.stored_columns()) == before:
+            return self.clean()
         rows = ing.table_rows()
         tagged = cleaning.tag_rejection_reasons(rows).withColumn("quarantined", F.col(REASONS) != "")
         v = versions.commit_new_version(self.spark, self.tagged_table, tagged, note="tagged",

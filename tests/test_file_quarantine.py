@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import bag
 from ledgerloom.plans import audit, cleaning
+from ledgerloom.sources import versions
 from ledgerloom.sources.tables import RAW_ORDERS_SCHEMA
 from ledgerloom.streaming.file_ingest import SchemaDriftError
 from ledgerloom.streaming.file_quarantine import FileQuarantine
@@ -61,6 +62,7 @@ def test_each_file_is_ingested_once_and_rules_see_all_files(spark, scratch_dir):
     again = job.run()
     raw = full(spark, root)
     assert bag(clean.collect()) == bag(want_clean(spark, raw).collect()) == bag(again.collect())
+    assert versions.committed_versions(spark, f"{scratch_dir}/out/clean") == [0, 1]
     assert job.ingestion().table_rows().count() == sum(len(f) for f in FILES)
     quarantine = job.quarantine()
     assert quarantine.filter(F.col("rejection_reasons") == "").count() == 0
