@@ -6,9 +6,12 @@ stops, crashes and reruns never lose or repeat a file.  A file naming a
 column the stored schema lacks halts the run before anything is written;
 only with ``evolve`` is the column added (older rows read it as null).
 
-After the append, the five quarantine rules are checked over **all** rows
+After the append, the five quarantine rules are judged over **all** rows
 ingested so far - the duplicate rule needs every copy of an order id, so it
-cannot be judged one file at a time:
+cannot be judged one file at a time.  A run tags its new rows and re-tags
+only the earlier rows sharing an order id with them (``retag_touched``);
+every other row keeps its reasons, so no run counts duplicates over the
+whole table again:
 
 ``invalid_date``        order time unreadable in both accepted formats
 ``invalid_quantity``    quantity not positive
@@ -54,6 +57,22 @@ def rule_failures(quarantined: DataFrame) -> DataFrame:
     return quarantined.agg(*aggs).selectExpr(f"stack({len(names)}, {pairs}) as (rule, n)")
 
 
+def retag_touched(old_tagged: DataFrame, new_rows: DataFrame, raw_columns: list[str]) -> DataFrame:
+    """Tag ``new_rows`` and re-tag only the earlier rows whose order id they share.
+
+    Four rules look at one row only, and the duplicate rule of an id changes
+    only when a new row carries that id, so every other earlier row keeps its
+    reasons.  The re-tagged set holds every row of each touched id, so its
+    duplicate counts are the counts over all rows.  A null id never matches,
+    so earlier null-id rows keep their reasons (a null id always fails).
+    """
+    touched = new_rows.filter(F.col(cleaning.KEY).isNotNull()).select(cleaning.KEY).distinct()
+    unchanged = old_tagged.join(touched, cleaning.KEY, "left_anti")
+    affected = old_tagged.join(touched, cleaning.KEY, "left_semi").select(*raw_columns)
+    retagged = cleaning.tag_rejection_reasons(affected.unionByName(new_rows.select(*raw_columns)))
+    return unchanged.select(*old_tagged.columns).unionByName(retagged.select(*old_tagged.columns))
+
+
 @dataclass
 class FileQuarantine:
     """One folder of landed order files ingested, checked and split under one root."""
@@ -77,6 +96,11 @@ class FileQuarantine:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def _tagged_rows(self, version: int, schema: T.StructType) -> DataFrame:
+        base = f"{self.tagged_table}/v={version}"
+        return self._side(f"{base}/quarantined=false", schema).unionByName(
+            self._side(f"{base}/quarantined=true", schema))
+
     def quarantine(self) -> DataFrame:
         """The quarantine table of the last run: every row with at least one reason."""
         v = versions.latest_version(self.spark, self.tagged_table)
@@ -92,22 +116,28 @@ class FileQuarantine:
     def run(self) -> DataFrame:
         """Append newly landed files, re-check all rows, publish the tables; return the clean table."""
         ing = self.ingestion()
-        before = (ing.commits().count(), ing.stored_columns())
+        old_batches, old_columns = ing.committed_batches(), ing.stored_columns()
         if self.evolve:
             ing.run_until_settled()
         else:
             ing.run()
-        published = versions.latest_version(self.spark, f"{self.root}/clean") is not None
-        if published and (ing.commits().count(), ing.stored_columns()) == before:
+        new_batches = [b for b in ing.committed_batches() if b not in set(old_batches)]
+        previous = versions.latest_version(self.spark, self.tagged_table)
+        same_columns = ing.stored_columns() == old_columns
+        if previous is not None and self.clean() is not None and not new_batches and same_columns:
             return self.clean()
-        rows = ing.table_rows()
-        tagged = cleaning.tag_rejection_reasons(rows).withColumn("quarantined", F.col(REASONS) != "")
+        if previous is not None and same_columns:
+            schema = self.clean().schema
+            old = self._tagged_rows(previous, schema)
+            tagged = retag_touched(old, ing.table_rows(only=new_batches), list(ing.table_rows().columns))
+        else:
+            tagged = cleaning.tag_rejection_reasons(ing.table_rows())
+        tagged = tagged.withColumn("quarantined", F.col(REASONS) != "")
         v = versions.commit_new_version(self.spark, self.tagged_table, tagged, note="tagged",
                                         partition_by=["quarantined"])
-        base = f"{self.tagged_table}/v={v}"
         schema = tagged.drop("quarantined").schema
-        kept = self._side(f"{base}/quarantined=false", schema)
-        quarantined = self._side(f"{base}/quarantined=true", schema)
+        kept = self._side(f"{self.tagged_table}/v={v}/quarantined=false", schema)
+        quarantined = self._side(f"{self.tagged_table}/v={v}/quarantined=true", schema)
         recovered = quality.recover_only(quarantined, cleaning.DUPLICATE_REASON, key=cleaning.KEY,
                                          tie_columns=cleaning.TIE_COLUMNS)
         versions.commit_new_version(self.spark, f"{self.root}/clean",

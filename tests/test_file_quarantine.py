@@ -90,3 +90,16 @@ def test_a_new_column_halts_until_opted_in(spark, scratch_dir):
     assert clean.schema["loyalty_points"].dataType.simpleString() == "int"
     points = {r.source_file: r.loyalty_points for r in clean.select("source_file", "loyalty_points").collect()}
     assert points == {"f0": None, "f1": 7}
+
+
+def test_run_after_every_file_equals_a_full_recheck(spark, scratch_dir):
+    root = f"{scratch_dir}/landing"
+    job = FileQuarantine(spark, root, f"{scratch_dir}/out")
+    more = [row("F", updated_ts="2026-03-01 00:00:00"), row(None, customer_id="C99999"), row("Z")]
+    for i, rows in enumerate(FILES + [more]):
+        land(spark, root, i, rows)
+        clean = job.run()
+        raw = full(spark, root)
+        assert bag(clean.collect()) == bag(want_clean(spark, raw).collect())
+        tagged = cleaning.tag_rejection_reasons(raw)
+        assert bag(job.quarantine().collect()) == bag(tagged.filter(F.col("rejection_reasons") != "").collect())
