@@ -1,13 +1,14 @@
 """Byte-pair encoding and decoding with a table of distinct words.
 
-No token crosses white space, so a text's ids are those of its words in
-order.  Each distinct word is encoded once by the tokenizer, and its ids are
+No token crosses white space, so a text's ids are those of its words in order.  Each distinct word is encoded once by the tokenizer, and its ids are
 joined back wherever the word stands.  Decoding joins ids with their pieces.
 """
 
 from __future__ import annotations
 
 import json
+import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +25,22 @@ from ledgerloom.llm.word_tables import PackedTexts, value_of_words
 ROWS = 500
 
 
+_CLOSING = re.compile(rb"(?<=[a-z])([.,])(?=[ \n]|$)")
+_ACCENTS = re.compile("[\u0300-\u036f]")
+
+
 def split_words(text: str) -> list[bytes]:
-    """A text's runs of characters other than ASCII white space."""
-    return text.encode("utf-8").split()
+    """Parts of a text that the tokenizer encodes on their own: words, and the full stop or comma after one.
+
+    A-Z are lower-cased, as the tokenizer does, so that fewer words differ.
+    Texts where that could matter stay as they are: a special token's name
+    counts in its own case only, and a separate accent may join a small
+    letter but not a capital.
+    """
+    raw = text.encode("utf-8")
+    if "<|" in text or _ACCENTS.search(text):
+        return raw.split()
+    return _CLOSING.sub(rb" \1", raw.lower()).split()
 
 
 def read_tokenizer(path: str) -> str:
@@ -38,18 +52,20 @@ def read_tokenizer(path: str) -> str:
 def encode(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, ids)`` with the token ids of each text, one row per input row.
 
-    ``tokenizer`` is the JSON of a BPE tokenizer whose tokens never span
-    white space (``read_tokenizer``).  The ids equal those that the tokenizer
+    ``tokenizer`` is the JSON of a BPE tokenizer that lower-cases and whose
+    tokens never span white space, or letters and signs (``read_tokenizer``).  The ids equal those that the tokenizer
     gives for the whole text without added special tokens.  A null or empty
     text has no ids.  Repeated and null keys are rows like any other.
     """
     packed = PackedTexts(documents, key, text, split_words, Stage(documents.sparkSession, "subwords"))
 
     @F.arrow_udf(T.BinaryType())
-    def encode_words(words: pa.Array) -> pa.Array:
+    def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         model = Tokenizer.from_str(tokenizer)
-        found = model.encode_batch([w.decode("utf-8") for w in words.to_pylist()], add_special_tokens=False)
-        return pa.array([np.array(e.ids, "<u4").tobytes() for e in found], pa.binary())
+        for words in batches:
+            found = model.encode_batch_fast([w.decode("utf-8") for w in words.to_pylist()], add_special_tokens=False)
+            yield pa.array([np.array(e.ids, "<u4").tobytes() for e in found], pa.binary())
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

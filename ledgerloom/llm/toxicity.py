@@ -12,6 +12,7 @@ that were copied many times do not turn their own wording into entries.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Learning reads at most so many labelled texts of each class, picked by a hash of the key.
-SAMPLE_PER_CLASS = 10_000
+SAMPLE_PER_CLASS = 5_000
 
 #: An entry is a word's first letters, from the shortest length to the longest.
 SHORTEST, LONGEST = 4, 12
@@ -34,25 +35,31 @@ SUPPORT, CONTEXTS = 4, 4
 #: Least logarithm of how much likelier a toxic text is to hold an entry.
 LEAST_WEIGHT = 2.5
 
-# Cyrillic and Greek letters that look like Latin ones, and signs used for letters.
-LOOKALIKES = str.maketrans({
+# Cyrillic and Greek letters that look like Latin ones.
+LOOKALIKES = {
     "а": "a", "в": "b", "с": "c", "е": "e", "һ": "h", "і": "i", "ј": "j", "к": "k", "м": "m", "о": "o",
     "р": "p", "ѕ": "s", "т": "t", "у": "y", "х": "x", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v",
-    "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "@": "a", "$": "s",
-    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b",
-    "l": "i", "|": "i",  # 1 stands for either letter, so both fold to one
-})
-_SPACES = str.maketrans({chr(i): " " for i in range(128) if not chr(i).isalnum()})
-_FULLWIDTH = str.maketrans({0xFEE0 + i: chr(i) for i in range(33, 127)} | {i: None for i in (0xAD, 0x200B, 0x200C, 0x200D)})
+    "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
+}
+# Digits and signs that stand for letters; 1 stands for either i or l, so both fold to one.
+SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "l": "i", "|": "i"}
+
+_FULLWIDTH = {0xFEE0 + i: chr(i).lower() for i in range(33, 127)}
+_INVISIBLE = dict.fromkeys((0xAD, 0x200B, 0x200C, 0x200D))
+_RARE = str.maketrans(LOOKALIKES) | _FULLWIDTH | _INVISIBLE
+_HAS_RARE = re.compile(f"[{re.escape(''.join(map(chr, _RARE)))}]")
+_BYTES = bytes(
+    ord(SUBSTITUTES.get(chr(i), chr(i) if i > 127 or chr(i).isalnum() else " ")) for i in range(256))
 
 
 def fold(text: str | None) -> str:
     """Words of a text in folded spelling, with single spaces between and around them."""
     if not text:
         return " "
-    if not text.isascii():
-        text = text.translate(_FULLWIDTH)
-    return f" {' '.join(text.lower().translate(LOOKALIKES).translate(_SPACES).split())} "
+    text = text.lower()
+    if not text.isascii() and _HAS_RARE.search(text):
+        text = text.translate(_RARE)
+    return f" {b' '.join(text.encode('utf-8').translate(_BYTES).split()).decode('utf-8')} "
 
 
 @dataclass
@@ -211,7 +218,7 @@ def _weights(learning: DataFrame, counts: dict[str, int], toxic: int, clean: int
     harmless = {r["term"]: r["clean"] for r in _counted(learning.filter("label = 0"), known).collect()}
     weights: dict[str, float] = {}
     for term in sorted(counts, key=len):
-        weight = np.log((counts[term] + 0.5) / (toxic + 1)) - np.log((harmless.get(term, 0) + 0.5) / (clean + 1))
+        weight = np.log((counts[term] + 0.5) / (toxic + 1)) - np.log((harmless.get(term, 0) + 2) / (clean + 1))
         shorter = max((weights.get(term[:n], 0.0) for n in range(SHORTEST, len(term))), default=0.0)
         if weight >= LEAST_WEIGHT and (not shorter or weight > shorter + 1):
             weights[term] = float(weight)

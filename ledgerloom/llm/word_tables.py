@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.staging import Stage
 
 #: Text bytes of a chunk; one longer text is a chunk of its own.
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 8 << 20
 
 
 class PackedTexts:
