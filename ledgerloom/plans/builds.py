@@ -22,7 +22,6 @@ use it.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,11 +163,12 @@ class SqlTrack:
     """The latest-version clean table and its four reports, kept current.
 
     The state is the newest filtered raw row per order id with every raw
-    column (so later rows can break ties), stored as a versioned table with
-    the latest ``landed_at`` it has taken in.  A run takes the raw rows
-    landed after that mark: with no state it builds everything; otherwise it
-    recomputes only the order ids those rows touch and the report groups the
-    changed rows fall in, which gives what a full rebuild gives.
+    column (so later rows can break ties), stored as a versioned table beside
+    the set of source files taken in.  A run takes the raw rows of other
+    files: with no state it builds everything; otherwise it recomputes only
+    the order ids those rows touch and the report groups the changed rows fall
+    in, which gives what a full rebuild gives.  A last commit publishes the
+    versions of all tables together, so a run that dies changes nothing.
     """
 
     spark: SparkSession
@@ -178,14 +178,12 @@ class SqlTrack:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame | None:
-        return versions.read_latest(self.spark, self._table(name))
+        done = versions.published(self.spark, self.root)
+        return None if done is None else versions.read_version(self.spark, self._table(name), done[name])
 
-    def watermark(self) -> _dt.datetime | None:
-        note = None
-        v = versions.latest_version(self.spark, self._table("state"))
-        if v is not None:
-            note = versions.commit_note(self.spark, self._table("state"), v)
-        return _dt.datetime.fromisoformat(note) if note else None
+    def _write(self, name: str, df: DataFrame) -> tuple[int, DataFrame]:
+        version = versions.commit_new_version(self.spark, self._table(name), df, note=name)
+        return version, versions.read_version(self.spark, self._table(name), version)
 
     @staticmethod
     def build_reports(clean: DataFrame, stores: DataFrame, products: DataFrame,
@@ -224,31 +222,29 @@ class SqlTrack:
                 for name, (build, group_of, groups) in plans.items()}
 
     def run(self, raw: DataFrame, stores: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-        """Take in the raw rows landed after the mark; return the daily report."""
-        mark = self.watermark()
-        new_raw = raw if mark is None else raw.filter(F.col("landed_at") > F.lit(mark).cast("timestamp_ntz"))
-        latest = new_raw.agg(F.max("landed_at").alias("m")).first().m
-        if latest is None and mark is not None:
+        """Take in the raw rows of files not seen before; return the daily report."""
+        files, old_state = self.read("files"), self.read("state")
+        new_raw = raw if files is None else raw.join(files, "source_file", "left_anti").select(*raw.columns)
+        if files is not None and new_raw.isEmpty():
             return self.read("daily_sales")
-        old_state = self.read("state")
         if old_state is None:
             state = changes.latest_rows(new_raw)
         else:
             state = changes.refresh_state(old_state, new_raw)
-        versions.commit_new_version(self.spark, self._table("state"), state,
-                                    note=(latest or mark or _dt.datetime.min).isoformat())
-        state = self.read("state")
-        clean = changes.as_clean_table(state)
-        versions.commit_new_version(self.spark, self._table("clean"), clean, note="clean")
+        done: dict[str, int] = {}
+        done["files"], _ = self._write("files", raw.select("source_file").distinct())
+        done["state"], state = self._write("state", state)
+        done["clean"], clean = self._write("clean", changes.as_clean_table(state))
         if old_state is None:
-            built = self.build_reports(self.read("clean"), stores, products, customers)
+            built = self.build_reports(clean, stores, products, customers)
         else:
             keys = new_raw.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
             old = {name: self.read(name) for name in SQL_TRACK_REPORTS}
-            built = self.refreshed_reports(old, changes.as_clean_table(old_state), self.read("clean"), keys,
+            built = self.refreshed_reports(old, changes.as_clean_table(old_state), clean, keys,
                                            stores, products, customers)
         for name, df in built.items():
-            versions.commit_new_version(self.spark, self._table(name), df, note=name)
+            done[name], _ = self._write(name, df)
+        versions.publish(self.spark, self.root, done)
         return self.read("daily_sales")
 
 

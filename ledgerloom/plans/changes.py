@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import enrich, merge, reports
 from ledgerloom.plans import cleaning
 from ledgerloom.plans.sales import STORE_COLUMNS
-from ledgerloom.session import new_work_dir, pin_utc, run_clock
+from ledgerloom.session import as_utc, new_work_dir, pin_utc, run_clock
 from ledgerloom.sources import versions
 from ledgerloom.sources.tables import ORDER_COLUMNS, RAW_ORDER_COLUMNS, read_table
 
@@ -76,7 +76,7 @@ def merge_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def pending(changes: DataFrame, consumed_through: _dt.datetime) -> DataFrame:
     """(has_data, n): change rows after the consumed point, replays counted."""
-    later = changes.filter(F.col("changed_at") > F.lit(consumed_through).cast("timestamp_ntz"))
+    later = changes.filter(F.col("changed_at") > F.lit(as_utc(consumed_through)).cast("timestamp_ntz"))
     return later.agg(F.count(F.lit(1)).alias("n")).select((F.col("n") > 0).alias("has_data"), "n")
 
 
@@ -87,11 +87,11 @@ def pending_changes(spark: SparkSession, tables_dir: str, consumed_through: _dt.
 
 
 def landed_before(raw: DataFrame, cutoff: _dt.datetime) -> DataFrame:
-    return raw.filter(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    return raw.filter(F.col("landed_at") < F.lit(as_utc(cutoff)).cast("timestamp_ntz"))
 
 
 def landed_since(raw: DataFrame, cutoff: _dt.datetime) -> DataFrame:
-    return raw.filter(F.col("landed_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return raw.filter(F.col("landed_at") >= F.lit(as_utc(cutoff)).cast("timestamp_ntz"))
 
 
 def change_capture(spark: SparkSession, tables_dir: str, cutoff: _dt.datetime) -> DataFrame:

@@ -29,6 +29,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import as_utc
 from ledgerloom.functions.columns import join_labels, label_if
 from ledgerloom.functions.timestamps import parse_iso_time, parse_order_time
 from ledgerloom.operators.dedup import is_unique_key, keep_latest, with_key_count
@@ -157,6 +158,6 @@ def rejected_records(raw: DataFrame, processed_at: _dt.datetime | None = None) -
     """
     parsed = parse_order_time("order_ts")
     reasons = join_labels(rejection_labels(parsed))
-    at = F.current_timestamp() if processed_at is None else F.lit(processed_at).cast("timestamp")
+    at = F.current_timestamp() if processed_at is None else F.lit(as_utc(processed_at)).cast("timestamp")
     tagged = raw.select(*RAW_ORDER_COLUMNS, reasons.alias("rejection_reason"))
     return tagged.filter(F.col("rejection_reason") != "").withColumn("processed_at", at)

@@ -33,6 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if root is None:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ledgerloom-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
@@ -54,5 +56,10 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def run_clock() -> _dt.datetime:
-    """The run time stamped on audit rows: UTC wall clock, naive."""
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    """The run time stamped on audit rows, in UTC."""
+    return _dt.datetime.now(_dt.timezone.utc)
+
+
+def as_utc(time: _dt.datetime) -> _dt.datetime:
+    """A wall-clock time as UTC; Spark would read a time without a zone in the driver's own."""
+    return time if time.tzinfo else time.replace(tzinfo=_dt.timezone.utc)

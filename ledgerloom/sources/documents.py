@@ -18,6 +18,8 @@ from ledgerloom.functions.json_paths import array_at
 
 
 def _parsed(files: DataFrame) -> DataFrame:
+    # One repeated key in an object would else drop its whole file.
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return files.select("file_name", "loaded_at",
                         array_at(F.try_parse_json("body"), "$").alias("_elements"))
 

@@ -79,8 +79,9 @@ def read_lines(spark: SparkSession, root: str, paths: Sequence[str] | None = Non
 
 #: One CSV field after a comma (a comma is put before the line): a
 #: double-quoted run (with doubled quotes inside) or any text without a comma.
-_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+#: Nothing matched is given back, so a field of any length takes no deep recursion.
+_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 
 def raw_fields(line: Column) -> Column:

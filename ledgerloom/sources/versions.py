@@ -49,6 +49,27 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(f"{table}/v={v}")
 
 
+def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """One committed version of a table."""
+    return spark.read.parquet(f"{table}/v={version}")
+
+
+def publish(spark: SparkSession, root: str, parts: dict[str, int]) -> None:
+    """Make the named numbers (table versions, the input covered) the state of the job at ``root``.
+
+    This is the last commit of a run.  A run that dies before it leaves the
+    state of the run before, so a rerun takes in the same input again.
+    """
+    rows = spark.createDataFrame(list(parts.items()), "name string, number long").coalesce(1)
+    commit_new_version(spark, f"{root}/published", rows, note="published")
+
+
+def published(spark: SparkSession, root: str) -> dict[str, int] | None:
+    """What the last finished run at ``root`` published, or None before the first."""
+    rows = read_latest(spark, f"{root}/published")
+    return None if rows is None else {r["name"]: r["number"] for r in rows.collect()}
+
+
 def commit_new_version(spark: SparkSession, table: str, df: DataFrame, note: str = "",
                        partition_by: list[str] | None = None) -> int:
     """Write ``df`` as the next version and commit it; return the version number."""

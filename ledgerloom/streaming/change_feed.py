@@ -80,16 +80,21 @@ class ChangeFeedSync:
         if versions.latest_version(self.spark, self.table) is None:
             versions.commit_new_version(self.spark, self.table, tracked.select(*TRACKED_COLUMNS), note="seed")
 
-    def _applied(self) -> DataFrame:
-        """(order_id, changed_at, change_id) of the change applied last per order id."""
-        latest = versions.read_latest(self.spark, f"{self.root}/applied")
-        return latest if latest is not None else self.spark.createDataFrame([], APPLIED_SCHEMA)
-
-    def _consumed_ids(self) -> DataFrame:
+    def _applied(self, before: int) -> DataFrame:
+        """(order_id, changed_at, change_id) of the change applied last per order id, before a batch."""
+        table = f"{self.root}/applied"
+        for version in reversed(versions.committed_versions(self.spark, table)):
+            if int(versions.commit_note(self.spark, table, version).split()[1]) < before:
+                return versions.read_version(self.spark, table, version)
+        return self.spark.createDataFrame([], APPLIED_SCHEMA)
+
+    def _consumed_ids(self, before: int) -> DataFrame:
+        """Changes consumed by the batches before one; what it logged itself in a run that died does not count."""
         path = f"{self.root}/consumed"
         if not path_exists(path):
             return self.spark.createDataFrame([], T.StructType([T.StructField("change_id", T.LongType())]))
-        return self.spark.read.schema("change_id bigint").parquet(path)
+        return (self.spark.read.schema("change_id bigint, batch bigint").parquet(path)
+                .filter(F.col("batch") < before).select("change_id"))
 
     def _batch_done(self, batch_id: int) -> bool:
         v = versions.latest_version(self.spark, self.table)
@@ -100,14 +105,14 @@ class ChangeFeedSync:
         """Merge one micro-batch of change rows; a no-op when nothing new is in it."""
         if self._batch_done(batch_id):
             return
-        fresh = batch.dropDuplicates(["change_id"]).join(self._consumed_ids(), "change_id", "left_anti")
+        fresh = batch.dropDuplicates(["change_id"]).join(self._consumed_ids(batch_id), "change_id", "left_anti")
         path = f"{self.root}/_batches/{batch_id}"
         fresh.write.mode("overwrite").parquet(path)
         fresh = self.spark.read.schema(CHANGE_SCHEMA).parquet(path)
         if fresh.isEmpty():
             return
         winners = insert_changes(fresh, replays_once=False)
-        applied = self._applied()
+        applied = self._applied(batch_id)
         prior = applied.select("order_id", F.col("changed_at").alias("_a_at"), F.col("change_id").alias("_a_id"))
         newer = (winners.join(prior, "order_id", "left")
                  .filter(F.col("_a_at").isNull()
@@ -127,7 +132,7 @@ class ChangeFeedSync:
 
     def run(self) -> DataFrame:
         """Consume every change file not yet read, then stop; return the tracked table."""
-        feed = self.spark.readStream.schema(CHANGE_SCHEMA).parquet(self.feed_root)
+        feed = self.spark.readStream.schema(CHANGE_SCHEMA).option("maxFileAge", "36500d").parquet(self.feed_root)
         query = (feed.writeStream.foreachBatch(self.merge_batch)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())

@@ -101,34 +101,37 @@ class FileQuarantine:
         return self._side(f"{base}/quarantined=false", schema).unionByName(
             self._side(f"{base}/quarantined=true", schema))
 
+    def _published(self, name: str) -> int:
+        return versions.published(self.spark, self.root)[name]
+
     def quarantine(self) -> DataFrame:
         """The quarantine table of the last run: every row with at least one reason."""
-        v = versions.latest_version(self.spark, self.tagged_table)
         schema = self.clean().schema
-        return self._side(f"{self.tagged_table}/v={v}/quarantined=true", schema)
+        return self._side(f"{self.tagged_table}/v={self._published('tagged')}/quarantined=true", schema)
 
     def clean(self) -> DataFrame:
-        return versions.read_latest(self.spark, f"{self.root}/clean")
+        return versions.read_version(self.spark, f"{self.root}/clean", self._published("clean"))
 
     def failures(self) -> DataFrame:
-        return versions.read_latest(self.spark, f"{self.root}/rule_failures")
+        return versions.read_version(self.spark, f"{self.root}/rule_failures", self._published("rule_failures"))
 
     def run(self) -> DataFrame:
         """Append newly landed files, re-check all rows, publish the tables; return the clean table."""
         ing = self.ingestion()
-        old_batches, old_columns = ing.committed_batches(), ing.stored_columns()
         if self.evolve:
             ing.run_until_settled()
         else:
             ing.run()
-        new_batches = [b for b in ing.committed_batches() if b not in set(old_batches)]
-        previous = versions.latest_version(self.spark, self.tagged_table)
-        same_columns = ing.stored_columns() == old_columns
-        if previous is not None and self.clean() is not None and not new_batches and same_columns:
+        # Batches and columns count as new until a run that covers them was published.
+        done = versions.published(self.spark, self.root)
+        batches, columns = ing.committed_batches(), len(ing.stored_columns() or [])
+        new_batches = [b for b in batches if done is None or b > done["last_batch"]]
+        same_columns = done is not None and columns == done["columns"]
+        if same_columns and not new_batches:
             return self.clean()
-        if previous is not None and same_columns:
+        if same_columns:
             schema = self.clean().schema
-            old = self._tagged_rows(previous, schema)
+            old = self._tagged_rows(done["tagged"], schema)
             tagged = retag_touched(old, ing.table_rows(only=new_batches), list(ing.table_rows().columns))
         else:
             tagged = cleaning.tag_rejection_reasons(ing.table_rows())
@@ -140,10 +143,13 @@ class FileQuarantine:
         quarantined = self._side(f"{self.tagged_table}/v={v}/quarantined=true", schema)
         recovered = quality.recover_only(quarantined, cleaning.DUPLICATE_REASON, key=cleaning.KEY,
                                          tie_columns=cleaning.TIE_COLUMNS)
-        versions.commit_new_version(self.spark, f"{self.root}/clean",
-                                    kept.unionByName(recovered.select(*kept.columns)), note="clean")
-        versions.commit_new_version(self.spark, f"{self.root}/rule_failures", rule_failures(quarantined),
-                                    note="failures")
+        clean = versions.commit_new_version(self.spark, f"{self.root}/clean",
+                                            kept.unionByName(recovered.select(*kept.columns)), note="clean")
+        failures = versions.commit_new_version(self.spark, f"{self.root}/rule_failures", rule_failures(quarantined),
+                                               note="failures")
+        versions.publish(self.spark, self.root, {
+            "tagged": v, "clean": clean, "rule_failures": failures, "last_batch": max(batches, default=-1),
+            "columns": columns})
         return self.clean()
 
 
