@@ -28,7 +28,7 @@ MOST_EPOCHS = 2
 SLOTS = 100_000
 
 #: Documents that one task puts in order, on average; larger sources are split by hash.
-ORDERED_TOGETHER = 20_000
+ORDERED_TOGETHER = 2_000
 
 _GOLDEN = 0.6180339887498949
 _SEED = 17

@@ -186,23 +186,19 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 def _linked(members: DataFrame, sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
     """Components over all confirmed links among the members of each bucket."""
-    links = checked = labels = None
+    labels = stage.keep(members.select("id", F.col("id").alias("component")).distinct(), "labels")
+    checked = None
     for turn in range(PIVOT_ROUNDS + 1):
-        if labels is None:
-            placed = members.withColumn("component", F.col("id"))
-        else:
-            placed = members.join(labels, "id", "left").withColumn(
-                "component", F.coalesce("component", "id"))
+        placed = members.join(labels, "id")
         order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
         pivots = (
             placed.groupBy("bucket")
             .agg(F.min(F.struct(order.alias("order"), "id", "n", "component")).alias("p"),
                  F.min("component").alias("low"), F.max("component").alias("high"))
             .filter("low != high")
-            .select("bucket", "p.id", "p.n", F.col("p.component").alias("main")))
-        outside = stage.keep(
-            placed.join(pivots.select("bucket", F.col("id").alias("pivot"), F.col("n").alias("pivot_n"), "main"),
-                        "bucket").filter("component != main"), "outside")
+            .select("bucket", F.col("p.id").alias("pivot"), F.col("p.n").alias("pivot_n"),
+                    F.col("p.component").alias("main")))
+        outside = stage.keep(placed.join(pivots, "bucket").filter("component != main"), "outside")
         # Members outside the pivot's component times bucket size: what comparing all of them takes.
         left, most = outside.agg(F.sum("size"), F.count(F.lit(1))).first()
         if not most:
@@ -221,11 +217,22 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int, stage: Stage) ->
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs = stage.keep(pairs, "pairs")
-        new = stage.keep(_confirmed(pairs, sets, percent), "links")
         checked = pairs if checked is None else checked.union(pairs)
-        links = new if links is None else links.union(new)
-        if not new.isEmpty() or labels is None:
-            labels = connected_components(links, stage)
+        labels = _merged(labels, _confirmed(pairs, sets, percent), stage)
         if last:
             break
-    return labels if labels is not None else members.select("id", F.col("id").alias("component")).limit(0)
+    return labels
+
+
+def _merged(labels: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
+    """Labels after links have joined some components.  Only links between different ones count, each once."""
+    first = labels.select(F.col("id").alias("a"), F.col("component").alias("from"))
+    second = labels.select(F.col("id").alias("b"), F.col("component").alias("to"))
+    between = stage.keep(
+        links.join(first, "a").join(second, "b").filter("from != to")
+        .select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b")).distinct(), "links")
+    if between.isEmpty():
+        return labels
+    joined = connected_components(between, stage).select(F.col("id").alias("component"), F.col("component").alias("lowest"))
+    return stage.keep(labels.join(joined, "component", "left").select(
+        "id", F.coalesce("lowest", "component").alias("component")), "labels")
