@@ -29,9 +29,8 @@ from ledgerloom.llm.staging import Stage
 BANDS = 40
 ROWS = 5
 
-#: Buckets compare members with a single pivot in at most this many rounds before all
-#: pairs that are still in different components are compared.
-PIVOT_ROUNDS = 4
+#: Rounds in which each bucket compares its members with a single pivot.
+PIVOT_ROUNDS = 3
 
 _STEP = np.uint64(0xD1B54A32D192ED03)
 _BITS_64 = (1 << 64) - 1
@@ -185,43 +184,73 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 
 def _linked(members: DataFrame, sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
-    """Components over all confirmed links among the members of each bucket."""
+    """Components over all confirmed links among the members of each bucket.
+
+    Each bucket first compares its members with a central one, then those left
+    with one of their own.  What no pivot has linked goes on to ``_sharing_edits``.
+    """
+    degrees = members.groupBy("id").agg(F.sum("size").alias("degree"))
+    pivots = stage.keep(
+        members.join(degrees, "id").groupBy("bucket")
+        .agg(F.min(F.struct((-F.col("degree")).alias("order"), "id", "n")).alias("p"))
+        .select("bucket", F.col("p.id").alias("pivot"), F.col("p.n").alias("pivot_n")), "pivots")
+    around = stage.keep(members.join(pivots, "bucket").filter("id != pivot"), "around")
     labels = stage.keep(members.select("id", F.col("id").alias("component")).distinct(), "labels")
-    checked = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        placed = members.join(labels, "id")
-        order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-        pivots = (
-            placed.groupBy("bucket")
-            .agg(F.min(F.struct(order.alias("order"), "id", "n", "component")).alias("p"),
-                 F.min("component").alias("low"), F.max("component").alias("high"))
-            .filter("low != high")
-            .select("bucket", F.col("p.id").alias("pivot"), F.col("p.n").alias("pivot_n"),
-                    F.col("p.component").alias("main")))
-        outside = stage.keep(placed.join(pivots, "bucket").filter("component != main"), "outside")
-        # Members outside the pivot's component times bucket size: what comparing all of them takes.
-        left, most = outside.agg(F.sum("size"), F.count(F.lit(1))).first()
-        if not most:
-            break
-        last = turn > 0 and (left <= 20 * most or turn == PIVOT_ROUNDS)
-        if last:
-            pairs = (
-                outside.alias("x").join(placed.alias("y"), "bucket")
-                .filter((F.col("x.component") != F.col("y.component")) & _sizes_fit("x", "y", percent))
-                .select(*_pair("x", "y")))
-        else:
-            pairs = (
-                outside.filter(100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n"))
-                .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")))
-        pairs = pairs.distinct()
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        pairs = stage.keep(pairs, "pairs")
-        checked = pairs if checked is None else checked.union(pairs)
+    labels = _merged(labels, _confirmed(_with_pivot(around, percent), sets, percent), stage)
+    for turn in range(1, PIVOT_ROUNDS):
+        main = labels.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
+        outside = stage.keep(
+            around.drop("pivot_n").join(labels, "id").join(main, "pivot").filter("component != main").drop("pivot"), "outside")
+        own = (outside.groupBy("bucket")
+               .agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "n", "component")).alias("p"))
+               .select("bucket", F.col("p.id").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.component").alias("own")))
+        pairs = _with_pivot(outside.join(own, "bucket").filter("component != own"), percent)
         labels = _merged(labels, _confirmed(pairs, sets, percent), stage)
-        if last:
-            break
-    return labels
+    return _merged(labels, _confirmed(_sharing_edits(around, labels, sets, percent, stage), sets, percent), stage)
+
+
+def _with_pivot(members: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of each member and its pivot, where the set sizes allow a link."""
+    return (members.filter(100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n"))
+            .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
+
+
+def _sharing_edits(around: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
+    """Pairs around one pivot that may still be linked, without comparing all members.
+
+    Write dX for the shingles in which a set X differs from the pivot P.  X and
+    Y differ exactly where dX and dY do.  They are linked when they differ in at most
+    q (|X| + |Y|) shingles, q = (100 - percent) / (100 + percent).  If X is not
+    linked with P, then |dX| > q (|X| + |P|), so a link of X and Y takes more than
+    (|dY| + q (|P| - |Y|)) / 2 common members of dX and dY.  Two sets with
+    that many in common share one among the first of each in any fixed order.
+    Shingles that P lacks come first, for few members share them.  So copies
+    with edits of their own never meet, and no link is lost.
+    """
+    whole, rest = 100 + percent, 100 - percent
+    main = labels.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
+    placed = (around.select("pivot", "pivot_n", "id", "n").distinct().join(labels, "id").join(main, "pivot")
+              .withColumn("far", F.col("component") != F.col("main")).drop("main"))
+    split = (placed.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low != high").select("pivot"))
+    of_pivot = sets.select(F.col("id").alias("pivot"), F.col("items").alias("pivot_items"))
+    edits = F.concat(F.sort_array(F.array_except("items", "pivot_items")), F.sort_array(F.array_except("pivot_items", "items")))
+    first = F.least(F.col("d"), F.floor(F.col("n") * rest / percent) + 1)
+    first_if_other_far = F.col("d") - F.floor((whole * F.col("d") + rest * (F.col("pivot_n") - F.col("n"))) / (2 * whole))
+    marks = stage.keep(
+        placed.join(split, "pivot").join(sets, "id").join(of_pivot, "pivot")
+        .select("pivot", "pivot_n", "id", "n", "component", "far", edits.alias("edits"))
+        .withColumn("d", F.size("edits"))
+        .withColumn("others", F.least(first, first_if_other_far))
+        .withColumn("edits", F.slice("edits", F.lit(1), F.when(F.col("far"), first).otherwise(F.col("others")).cast("int")))
+        .select("pivot", "id", "n", "component", "far", "d", "others", F.posexplode("edits").alias("at", "edit")), "edits")
+    x, y = marks.filter("far").alias("x"), marks.filter("at < others").alias("y")
+    most_common = F.least(F.col("x.d") - F.col("x.at"), F.col("y.d") - F.col("y.at"))
+    enough = 2 * whole * most_common >= whole * (F.col("x.d") + F.col("y.d")) - rest * (F.col("x.n") + F.col("y.n"))
+    return stage.keep(
+        x.join(y, (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.edit") == F.col("y.edit"))
+               & (F.col("x.component") != F.col("y.component")) & _sizes_fit("x", "y", percent) & enough)
+        .select(*_pair("x", "y")).distinct(), "pairs")
 
 
 def _merged(labels: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
