@@ -57,6 +57,28 @@ def test_near_duplicates_match_brute_force(documents):
     assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(pairs_of(texts[r.doc_id])) for r in got)
 
 
+def test_far_members_of_a_large_group_keep_their_links(documents):
+    """Texts too far from the common original to be linked with it, some of which share most of their edits."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(80)]
+    texts = {}
+    for branch in range(25):
+        middle = list(base)
+        for at in rng.sample(range(80), rng.randrange(12)):
+            middle[at] = f"b{branch}x{at}"
+        for leaf in range(4):
+            copy = list(middle)
+            for at in rng.sample(range(80), rng.randrange(4)):
+                copy[at] = f"l{branch}x{leaf}x{at}"
+            if leaf == 3:
+                del copy[rng.randrange(80)]
+            texts[len(texts) + 1] = " ".join(copy)
+    want = brute_components(texts)
+    assert 2 < len(set(want.values())) < len(texts)
+    got = near_duplicates(documents([(i, t, "en", "a") for i, t in texts.items()])).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 def test_near_duplicates_on_odd_rows(odd_documents):
     got = near_duplicates(odd_documents).collect()
     assert len(got) == 10
