@@ -2,11 +2,13 @@
 
 They are written for DuckDB over the input tables registered as views under
 their own names, and serve as an independent statement of each query's
-result: the tests run both and compare the rows.
+result: the tests run both and compare the rows.  ``{name}`` in a statement
+stands for the statement of another query.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
@@ -19,4 +21,5 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The SQL statement of query ``name``."""
-    return (_HERE / f"{name}.sql").read_text()
+    text = (_HERE / f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda other: statement(other[1]), text)
