@@ -13,19 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.staging import Stage
-from ledgerloom.llm.word_tables import PackedTexts, value_of_words
+from ledgerloom.llm.word_tables import PackedTexts, values_by_place
 
 #: Documents handed on together.
 ROWS = 500
 
-
-_CLOSING = re.compile(rb"(?<=[a-z])([.,])(?=[ \n]|$)")
+_CLOSING = re.compile(rb"[.,](?<=[a-z].)(?=[ \n]|$)")
 _ACCENTS = re.compile("[\u0300-\u036f]")
 
 
@@ -40,7 +40,7 @@ def split_words(text: str) -> list[bytes]:
     raw = text.encode("utf-8")
     if "<|" in text or _ACCENTS.search(text):
         return raw.split()
-    return _CLOSING.sub(rb" \1", raw.lower()).split()
+    return _CLOSING.sub(rb" \g<0>", raw.lower()).split()
 
 
 def read_tokenizer(path: str) -> str:
@@ -69,18 +69,30 @@ def encode(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, texts, words, values in zip(*batch.columns):
-                ids_of = value_of_words(words, values).__getitem__
+            for keys, ends, places, values in zip(*batch.columns):
+                coded = values_by_place(values, pa.binary())
+                ids, stops = _joined_ids(coded, places.values.to_numpy(), ends.values.to_numpy())
                 for at in range(0, len(keys), ROWS):
-                    own = [np.frombuffer(b"".join(map(ids_of, split_words(t.as_py()))), "<u4").astype(np.int32)
-                           for t in texts.values[at:at + ROWS]]
-                    yield pa.record_batch({"id": keys.values[at:at + ROWS], "ids": pa.array(own, pa.list_(pa.int32()))})
+                    own = stops[at:at + ROWS + 1]
+                    yield pa.record_batch({
+                        "id": keys.values[at:at + ROWS],
+                        "ids": pa.ListArray.from_arrays((own - own[0]).astype(np.int32), ids[own[0]:own[-1]])})
 
     coded = packed.words().select("places", encode_words("word").alias("value"))
-    return (packed.joined(coded).select("ids", "texts", "words", "values")
+    return (packed.joined(coded).select("ids", "ends", "places", "values")
             .mapInArrow(place, "id long, ids array<int>").withColumnRenamed("id", key))
 
 
+def _joined_ids(coded: pa.Array, places: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all words in order, and where each text starts in them and the last one stops."""
+    lengths = pc.binary_length(coded).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+    starts = np.cumsum(lengths) - lengths
+    table = np.frombuffer(b"".join(coded.to_pylist()), "<i4")
+    stops = np.concatenate([[0], np.cumsum(lengths[places])])
+    found = np.repeat(starts[places] - stops[:-1], lengths[places]) + np.arange(stops[-1])
+    return table[found], stops[np.concatenate([[0], ends])]
+
+
 def decode(ids: Column, tokenizer: str) -> Column:
     """The text of a column of token ids; empty for no ids, null for null.
 
@@ -91,14 +103,19 @@ def decode(ids: Column, tokenizer: str) -> Column:
     model = Tokenizer.from_str(tokenizer)
     if model.decoder is not None:
         raise ValueError("only tokenizers without a decoder are supported")
-    pieces = [""] * (max(model.get_vocab().values()) + 1)
+    names = [""] * (max(model.get_vocab().values()) + 1)
     for piece, i in model.get_vocab().items():
-        pieces[i] = piece
+        names[i] = piece
+    pieces = pa.array(names, pa.large_string())
 
     @F.arrow_udf(T.StringType())
     def joined(lists: pa.Array) -> pa.Array:
-        table = pieces.__getitem__
-        return pa.array([" ".join(map(table, x.values.to_pylist())) if x.is_valid else None for x in lists], pa.string())
+        out = []
+        for at in range(0, len(lists), ROWS):
+            own = lists[at:at + ROWS]
+            texts = pa.LargeListArray.from_arrays(_offsets(own), pieces.take(own.flatten()))
+            out.append(_nulls_of(own, pc.binary_join(texts, pa.scalar(" ", pieces.type))))
+        return pa.concat_arrays(out).cast(pa.string()) if out else pa.array([], pa.string())
 
     return joined(ids)
 
@@ -108,6 +125,18 @@ def as_bytes(ids: Column) -> Column:
 
     @F.arrow_udf(T.BinaryType())
     def packed(lists: pa.Array) -> pa.Array:
-        return pa.array([x.values.to_numpy().astype("<u4").tobytes() if x.is_valid else None for x in lists], pa.binary())
+        values = lists.flatten().to_numpy().astype("<u4")
+        buffers = [None, pa.py_buffer(4 * _offsets(lists)), pa.py_buffer(values)]
+        return _nulls_of(lists, pa.Array.from_buffers(pa.large_binary(), len(lists), buffers)).cast(pa.binary())
 
     return packed(ids)
+
+
+def _offsets(lists: pa.Array) -> np.ndarray:
+    """Where each list starts among the values of all, and where the last one stops.  A null has no values."""
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def _nulls_of(lists: pa.Array, values: pa.Array) -> pa.Array:
+    return pc.if_else(lists.is_valid(), values, None) if lists.null_count else values

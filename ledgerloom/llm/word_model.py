@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.shingles import mix, words
 from ledgerloom.llm.staging import Stage
-from ledgerloom.llm.word_tables import PackedTexts, value_of_words
+from ledgerloom.llm.word_tables import PackedTexts, values_by_place
 
 #: Word pairs seen up to this often are discounted.
 DISCOUNTED = 5
@@ -119,27 +119,22 @@ def score_texts(documents: DataFrame, learn: Column, key: str = "doc_id", text:
     vocabulary.total = int((steps["n"] * steps["words"]).sum())
     common = np.array([r["value"] for r in numbered.filter(
         F.col("n") * COMMON > vocabulary.total).select("value").collect()], np.int64)
-    chunks = packed.joined(numbered).select(
-        "chunk", "ids", "texts", "counted", "words", "values")
-    return _scored(chunks, vocabulary, common, stage, key)
+    return _scored(packed.joined(numbered), vocabulary, common, stage, key)
 
 
 def _scored(chunks: DataFrame, vocabulary: Vocabulary, common: np.ndarray, stage: Stage, key: str) -> DataFrame:
     spark = chunks.sparkSession
     parts = 1 + vocabulary.total // PAIRS_TOGETHER
 
-    def numbers(columns: tuple) -> tuple[np.ndarray, np.ndarray, int]:
-        """Word numbers of all tokens of a chunk, where each text ends, and the number of the end."""
-        _, _, texts, _, names, values = columns
-        number_of = value_of_words(names, values)
-        found = [np.fromiter(map(number_of.__getitem__, t), np.int64, len(t))
-                 for t in (tokens(x.as_py()) for x in texts.values)]
-        return np.concatenate(found), np.cumsum([len(f) for f in found]), number_of[END]
+    def numbers(columns: tuple) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers of all tokens of a chunk, and where each text ends."""
+        _, _, _, ends, places, values = columns
+        return values_by_place(values, pa.int64()).to_numpy()[places.values.to_numpy()], ends.values.to_numpy()
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for columns in zip(*batch.columns):
-                found, ends, _ = numbers(columns)
+                found, ends = numbers(columns)
                 starts = np.concatenate([[0], ends[:-1]])
                 yield pa.record_batch({
                     "chunk": pa.array([columns[0].as_py()] * len(ends), pa.int64()),
@@ -150,10 +145,10 @@ def _scored(chunks: DataFrame, vocabulary: Vocabulary, common: np.ndarray, stage
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for columns in zip(*batch.columns):
-                word, ends, end = numbers(columns)
-                before = np.concatenate([[end], word[:-1]])  # the token before a first word is an end
+                word, ends = numbers(columns)
+                before = np.concatenate([word[-1:], word[:-1]])  # the token before a first word is an end
                 at = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=0))
-                learn = columns[3].values.to_numpy(zero_copy_only=False)[at]
+                learn = columns[2].values.to_numpy(zero_copy_only=False)[at]
                 spread = np.where(np.isin(before, common), word, 0)
                 part = (mix(before.astype(np.uint64) + mix(spread.astype(np.uint64))) % np.uint64(parts)).astype(np.int32)
                 order = np.lexsort((word, before, part))
