@@ -67,8 +67,15 @@ def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue per customer over the enriched orders."""
-    return reports.customer_revenue(orders_enriched(spark, tables_dir))
+    """Revenue per customer over the enriched orders.
+
+    Orders are summed per customer before the customer join, so a customer
+    with a large share of the rows never meets it whole.
+    """
+    sold = enrich.matched(clean_orders_strict(spark, tables_dir), read_table(spark, tables_dir, "products"), "product_id")
+    per_customer = reports.revenue_report(sold, ["customer_id"])
+    named = enrich.enrich(per_customer, read_table(spark, tables_dir, "customers"), "customer_id", ["customer_name", "segment"])
+    return named.select("customer_id", "customer_name", "segment", "revenue")
 
 
 def daily_sales_by_store_region(spark: SparkSession, tables_dir: str) -> DataFrame:
