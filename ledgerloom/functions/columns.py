@@ -31,11 +31,6 @@ def exact_mean(total: Column, n: Column) -> Column:
     return F.when(n > 0, total.cast("double") / n.cast("double"))
 
 
-def safe_cast(c: Column | str, data_type: T.DataType | str) -> Column:
-    """Cast that yields null instead of failing on bad input."""
-    return _col(c).try_cast(data_type)
-
-
 def label_if(pred: Column, text: str) -> Column:
     """The literal ``text`` where ``pred`` is true; null when false or null."""
     return F.when(pred, F.lit(text))
@@ -44,18 +39,3 @@ def label_if(pred: Column, text: str) -> Column:
 def join_labels(labels: Sequence[Column], sep: str = ",") -> Column:
     """Join labels in order, skipping nulls; no label gives the empty string."""
     return F.concat_ws(sep, *labels)
-
-
-def label_array(labels: Sequence[Column]) -> Column:
-    """The non-null labels as an array, in order."""
-    return F.array_compact(F.array(*labels))
-
-
-def is_true(c: Column) -> Column:
-    """True only when ``c`` is true; null counts as false."""
-    return F.coalesce(c, F.lit(False))
-
-
-def is_false(c: Column) -> Column:
-    """True only when ``c`` is false; null counts as not false."""
-    return F.coalesce(~c, F.lit(False))

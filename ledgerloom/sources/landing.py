@@ -105,11 +105,6 @@ def split_fields(line: Column) -> Column:
     return F.transform(raw_fields(line), _unquote)
 
 
-def field_count(line: Column) -> Column:
-    """Number of CSV fields in a line."""
-    return F.size(raw_fields(line))
-
-
 def headers(lines: DataFrame) -> DataFrame:
     """(file_name, header, header_fields): the column names of each file's first line."""
     first = lines.filter(F.col("line_no") == 1).select("file_name", split_fields(F.col("line")).alias("header"))
@@ -179,12 +174,6 @@ def with_errors(bound: DataFrame) -> DataFrame:
     return bound.withColumn("_error", malformed_reasons(bound))
 
 
-def well_formed(bound: DataFrame, columns: Sequence[str] = LANDING_COLUMNS) -> DataFrame:
-    """Typed rows of the lines that pass every load rule."""
-    checked = with_errors(bound)
-    return typed(checked.filter(F.col("_error") == ""), columns).select("file_name", "line_no", *columns)
-
-
 def errors(bound_with_line: DataFrame) -> DataFrame:
     """(file_name, line_no, line, error) for every malformed line."""
     checked = with_errors(bound_with_line)
@@ -192,20 +181,6 @@ def errors(bound_with_line: DataFrame) -> DataFrame:
                                                         F.col("_error").alias("error"))
 
 
-def per_file_counts(lines: DataFrame, bound: DataFrame) -> DataFrame:
-    """(file_name, row_parsed, row_count, error_count) per file, zeros for a header-only file."""
-    files = lines.select("file_name").distinct()
-    checked = with_errors(bound)
-    counts = checked.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("row_parsed"),
-        F.count_if(F.col("_error") == "").alias("row_count"),
-        F.count_if(F.col("_error") != "").alias("error_count"),
-    )
-    joined = files.join(counts, on="file_name", how="left")
-    return joined.select("file_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                        for c in ("row_parsed", "row_count", "error_count")])
-
-
 def text_schema(columns: Sequence[str]) -> T.StructType:
     """All-text schema of the given columns."""
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
