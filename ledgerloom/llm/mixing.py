@@ -1,11 +1,13 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots, each a block of equally many words.  Slot
-``i`` falls on the golden-ratio point ``frac(i * 0.618...)``, and the
-cumulative weights map that point to a source, so every stretch of the mix is
-close to the target weights.  The documents of a source, in shuffled order,
-form one stream that is cut into blocks; the k-th slot of a source takes its
-k-th block.  A stream is read at most ``MOST_EPOCHS`` times.
+The mix is a sequence of slots.  Slot ``i`` falls on the golden-ratio point
+``frac(i * 0.618...)``, and the cumulative shares of the sources map that point
+to a source, so its slots are spread evenly over the mix.  The documents of a
+source, in shuffled order, form one stream.  What the mix wants of it is cut
+into as many equal blocks as the source has slots, and the k-th slot takes the
+k-th block.  So every stretch of the mix is close to the target weights, and
+small sources, whose blocks are smaller, are met as exactly as large ones.  A
+stream is read at most ``MOST_EPOCHS`` times.
 """
 
 from __future__ import annotations
@@ -24,9 +26,12 @@ SHARE = 1.5
 #: How often the mix may repeat a document at most.
 MOST_EPOCHS = 2
 
-#: Slots of the mix.  A source's share is met to within a few slots, at every corpus size.
+#: Slots that the sources share by target.
 SLOTS = 100_000
 
+#: Slots that each source has besides, however small it is.  The points give a source its slots to within a few.
+LEAST_SLOTS = 50
+
 #: Documents that one task puts in order, on average; larger sources are split by hash.
 ORDERED_TOGETHER = 2_000
 
@@ -72,15 +77,19 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, share: float = SH
 def schedule(targets: DataFrame, slots: int) -> DataFrame:
     """``(slot, source_no, block)``: the source of each slot and which of its blocks it takes.
 
-    ``targets`` holds ``(source_no, target)``, one row per source.
+    ``targets`` holds ``(source_no, target)``, one row per source.  Sources
+    with a target share ``slots`` by it and have ``LEAST_SLOTS`` more each.
     """
     spark = targets.sparkSession
+    targets = targets.filter("target > 0")
+    total, sources = targets.agg(F.sum("target"), F.count(F.lit(1))).first()
+    width = (F.lit(LEAST_SLOTS) + F.col("target") / F.lit(total) * slots) / (slots + LEAST_SLOTS * max(1, sources))
     everything = Window.partitionBy()
     before = everything.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
-    starts = targets.filter("target > 0").select(
-        (F.coalesce(F.sum("target").over(before), F.lit(0.0)) / F.sum("target").over(everything)).alias("point"),
+    starts = targets.select(
+        F.coalesce(F.sum(width).over(before), F.lit(0.0)).alias("point"),
         F.lit(-1).cast("long").alias("slot"), "source_no")
-    points = spark.range(slots).select(
+    points = spark.range(slots + LEAST_SLOTS * sources if sources else 0).select(
         ((F.col("id") * _GOLDEN) % 1.0).alias("point"), F.col("id").alias("slot"), F.lit(None).alias("source_no"))
     # Each point belongs to the last source whose range starts at or before it.
     so_far = everything.orderBy("point", "slot", "source_no").rowsBetween(Window.unboundedPreceding, 0)
@@ -98,9 +107,8 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     Returns ``(key, size, source_size, target, taken)``, one row per input
     row: the document's words, its source's words, the words the mix wants
     from that source, and the words of this document it takes, repeats
-    counted.  Each source's taken words differ from its target by a few
-    blocks of ``share * all words / slots`` words.  No document is taken more
-    than ``epochs`` times.
+    counted.  Each source's taken words are its target, rounded.  No document
+    is taken more than ``epochs`` times.
 
     Null and empty texts have size 0 and nothing is taken from them.  A null
     source is a source of its own.  Rows that repeat a key are separate
@@ -114,20 +122,24 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", s
                          word_count(F.col(text)).alias("size")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     numbered = Window.partitionBy().orderBy(F.col("source").asc_nulls_last())
-    sources = stage.keep(
+    targets = stage.keep(
         source_targets(totals.select("source", "source_size"), weights, share, epochs).alias("t")
         .join(totals.select(F.col("source").alias("s"), "documents"), F.col("source").eqNullSafe(F.col("s")))
-        .select("source", "source_size", "target", "documents",
-                F.row_number().over(numbered).alias("source_no")), "sources")
-    wanted, most = sources.agg(F.sum("target"), F.max("documents")).first()
-    block = max(1, -(-int(wanted or 0) // slots))
+        .select("source", "source_size", "target", "documents", F.round("target").cast("long").alias("wanted"),
+                F.row_number().over(numbered).alias("source_no")), "targets")
+    wanted, most = targets.agg(F.sum("wanted"), F.max("documents")).first()
+    slots_taken = stage.keep(
+        schedule(targets.select("source_no", F.col("wanted").alias("target")), min(slots, wanted or 0)), "schedule")
+    sources = stage.keep(
+        targets.join(slots_taken.groupBy("source_no").agg(F.count(F.lit(1)).alias("blocks")), "source_no", "left"),
+        "sources")
     splits = max(1, -(-(most or 0) // ORDERED_TOGETHER))
 
     # Position of each document in its source's stream: offsets of hash ranges, then an order within each.
     half = 2.0 ** 63
     placed = (
         sized.join(sources, sized["source"].eqNullSafe(sources["source"]))
-        .select("id", "order", "size", "source_no", "source_size", "target",
+        .select("id", "order", "size", "source_no", "source_size", "target", "wanted", "blocks",
                 F.least(F.lit(splits - 1), F.floor((F.col("order") + half) / (2 * half) * splits)).alias("split")))
     along = Window.partitionBy("source_no").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (placed.groupBy("source_no", "split").agg(F.sum("size").alias("words"))
@@ -137,18 +149,25 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     row = F.struct(F.monotonically_increasing_id().alias("row"))
     streams = stage.keep(
         placed.withColumn("end", F.sum("size").over(within)).join(offsets, ["source_no", "split"])
-        .select("id", "size", "source_no", "source_size", "target", row["row"].alias("row"),
+        .select("id", "size", "source_no", "source_size", "target", "wanted", "blocks", row["row"].alias("row"),
                 (F.col("offset") + F.col("end") - F.col("size")).alias("start")), "streams")
 
-    slots_taken = schedule(sources.select("source_no", "target"), -(-int(wanted or 0) // block))
+    # Block k of a source starts at word floor(k * wanted / blocks).
+    def block_at(word: Column) -> Column:
+        return F.call_function("div", (word + 1) * F.col("blocks") - 1, F.col("wanted"))
+
+    def start_of(block: Column) -> Column:
+        return F.call_function("div", block * F.col("wanted"), F.col("blocks"))
+
     read = (
         streams.filter("size > 0")
-        .select("row", "size", "source_no", "source_size", "start",
+        .select("row", "size", "source_no", "source_size", "wanted", "blocks", "start",
                 F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"))
         .withColumn("from", F.col("start") + F.col("epoch") * F.col("source_size"))
-        .withColumn("to", F.col("from") + F.col("size"))
-        .withColumn("block", F.explode(F.sequence(F.floor(F.col("from") / block), F.floor((F.col("to") - 1) / block)))))
-    words = F.least("to", (F.col("block") + 1) * block) - F.greatest("from", F.col("block") * block)
+        .filter(F.col("from") < F.col("wanted"))
+        .withColumn("to", F.least(F.col("from") + F.col("size"), F.col("wanted")))
+        .withColumn("block", F.explode(F.sequence(block_at(F.col("from")), block_at(F.col("to") - 1)))))
+    words = F.least("to", start_of(F.col("block") + 1)) - F.greatest("from", start_of(F.col("block")))
     taken = (read.join(slots_taken, ["source_no", "block"]).groupBy("row").agg(F.sum(words).alias("taken")))
     return streams.join(taken, "row", "left").select(
         F.col("id").alias(key), "size", "source_size", "target",

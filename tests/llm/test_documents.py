@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.fingerprints import as_hex, distance, find_within, fingerprint, likeness
 from ledgerloom.llm.language import identify_languages, learn_languages
-from ledgerloom.llm.mixing import mix_sources
+from ledgerloom.llm.mixing import mix_sources, schedule
 from ledgerloom.llm.near_duplicates import near_duplicates
 from ledgerloom.llm.repeated_lines import remove_spread_lines
 from ledgerloom.llm.toxicity import fold, learn_lexicon, score_toxicity
@@ -105,6 +105,28 @@ def test_mix_meets_targets(documents):
     assert sorted(map(tuple, got)) == sorted(map(tuple, mix_sources(documents(rows)).collect()))
 
 
+def test_mix_reads_sources_smaller_than_a_slot(documents):
+    """With few slots, one holds more words than most of these sources have."""
+    rows = [(i, "word " * 50, None, "large") for i in range(400)]
+    rows += [(1000 + i, "word " * (i + 1), None, f"small{i:02}") for i in range(20)]
+    source = {i: s for i, _, _, s in rows}
+    taken, target = Counter(), {}
+    for r in mix_sources(documents(rows), slots=100).collect():
+        taken[source[r.doc_id]] += r.taken
+        target[source[r.doc_id]] = r.target
+    assert len(target) == 21 and all(abs(taken[s] - t) <= 0.5 for s, t in target.items())
+
+
+def test_slots_of_each_source_are_spread_evenly(spark):
+    targets = {1: 1_000_000, 2: 3_000_000, 3: 10}
+    placed = schedule(spark.createDataFrame(list(targets.items()), "source_no int, target long"), 1000).collect()
+    blocks = Counter(r.source_no for r in placed)
+    assert len(placed) == 1150 and min(blocks.values()) >= 45
+    for upto in range(100, 1150, 50):
+        seen = Counter(r.source_no for r in placed if r.slot < upto)
+        assert all(abs(seen[s] - upto * n / 1150) <= 4 for s, n in blocks.items())
+
+
 def test_mix_on_odd_rows(odd_documents):
     got = mix_sources(odd_documents).collect()
     assert len(got) == 10 and all(r.taken == 0 for r in got if r.size == 0)
