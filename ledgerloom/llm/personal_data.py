@@ -112,7 +112,7 @@ def _confirmed(kind: str, value: Column) -> Column:
 
 
 #: A pattern that is quick to rule out, for texts without a match.
-_HINT = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9][0-9\x20-]{14}[0-9]", "phone": r"\+[0-9]",
+_HINT = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){15}", "phone": r"\+[0-9]",
          "iban": r"[A-Z]{2}[0-9]{2}", "local_phone": r"[0-9]{3}[\x20.-][0-9]{4}"}
 _PATTERN = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE, "iban": IBAN, "local_phone": LOCAL_PHONE}
 

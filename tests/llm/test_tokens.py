@@ -102,6 +102,7 @@ def test_personal_data_spans(documents, odd_documents):
     bits = ["x@y.com", "_z@w.de", "a@b", "1.2.3.4", ".5", "256.1.1.1", "4111 1111 1111 1111", "4111111111111111", "-", " ", "é𝄞",
             "+1 (507) 555-7343", "+49", "9" * 30, "\n", "words"]
     texts = ["".join(rng.choice(bits) for _ in range(rng.randrange(12))) for _ in range(300)]
+    texts += ["pay " + " ".join("4111111111111111") + " now", "-".join("4111111111111111"), "4 1 1 1-1111 11111 1 1 1"]
     df = documents([(i, t, None, None) for i, t in enumerate(texts)]).union(odd_documents)
     for r in find_personal_data(df).select("text", spans(F.col("entities")).alias("spans")).collect():
         assert [s for s in r.spans.split(",") if s.split(":")[0] in PLAIN] == plain_spans(r.text)
