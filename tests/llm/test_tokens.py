@@ -115,6 +115,16 @@ def test_personal_data_checksums_and_context(documents):
     assert got == {1: ["iban"], 2: [], 3: ["local_phone"], 4: [], 5: []}
 
 
+def test_ibans_end_where_their_country_says(documents):
+    # Well-known example account numbers.
+    spain, belgium, britain = "ES91 2100 0418 4502 0005 1332", "BE68539007547034", "GB82 WEST 1234 5698 7654 32"
+    texts = {f"{spain} BIC CAIXESBB": [spain], f"{belgium} BANK OF X": [belgium], f"{britain} UK": [britain],
+             f"{spain} {belgium} {britain}": [spain, belgium, britain], f"{spain[:-1]}3 BIC": []}
+    rows = [(i, text, None, None) for i, text in enumerate(texts)]
+    for r in find_personal_data(documents(rows)).select("text", "entities").collect():
+        assert [r.text[e.start:e.end] for e in r.entities if e.kind == "iban"] == texts[r.text]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=20).round(1)], "extra") for i in range(400)]
