@@ -32,14 +32,27 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
+def number_rows(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a stored number ``__row`` per row, and ``__order``, a hash of the row that reruns agree on.
+
+    Ids may be missing or repeat, so they do not tell rows apart.
+    """
+    return Stage(spark, name).keep(
+        docs.withColumns({"__row": F.monotonically_increasing_id(), "__order": F.xxhash64("doc_id", "source", "text")}),
+        "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its runs of five words.
+    """One document of each group that shares 80 % of its runs of five words: the one with the smallest id.
 
-    Rows that repeat an id are one document.  Documents without an id stay.
+    Documents without an id are compared like all others, and stay only if none in their group has one.
     """
-    kept = near_duplicates(docs, width=5).filter("kept").select("doc_id")
-    first = docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.select(*docs.columns).union(docs.filter("doc_id is null"))
+    rows = number_rows(spark, docs, "distinct-documents")
+    groups = near_duplicates(rows, key="__row", width=5).select("__row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__order", "__row"))
+    kept = (rows.select("__row", "doc_id", "__order").join(groups, "__row")
+            .groupBy("component_id").agg(first.alias("first")).select("first.__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,9 +61,10 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     The mix reads a source's documents in order, so only the one at which it
     stops is read in part; that one counts if more than half of it is read.
     """
-    taken = mix_sources(docs).filter("taken > 0").select(
-        F.col("doc_id").alias("__id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("__times"))
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["__id"])).filter("__times > 0")
+    rows = number_rows(spark, docs, "mixed-documents")
+    taken = mix_sources(rows, key="__row", order="__order").filter("taken > 0").select(
+        "__row", F.round(F.col("taken") / F.col("size")).cast("int").alias("__times"))
+    return (rows.join(taken, "__row").filter("__times > 0")
             .withColumn("__turn", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(*docs.columns))
 
 

@@ -101,7 +101,7 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
 
 def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
                 weights: tuple = WEIGHTS, share: float = SHARE, epochs: int = MOST_EPOCHS,
-                slots: int = SLOTS) -> DataFrame:
+                slots: int = SLOTS, order: str | None = None) -> DataFrame:
     """How many words of each document the mix takes.
 
     Returns ``(key, size, source_size, target, taken)``, one row per input
@@ -112,13 +112,14 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", s
 
     Null and empty texts have size 0 and nothing is taken from them.  A null
     source is a source of its own.  Rows that repeat a key are separate
-    documents.  The order is a hash of key and source, so reruns agree.
+    documents.  The order is a hash of source and ``order``, a column that is
+    the key unless named, so reruns agree.
     """
     spark = documents.sparkSession
     stage = Stage(spark, "mixing")
-    order = F.xxhash64(F.col(key), F.col(source), F.lit(_SEED))
+    place = F.xxhash64(F.col(order or key), F.col(source), F.lit(_SEED))
     sized = stage.keep(
-        documents.select(F.col(key).alias("id"), F.col(source).alias("source"), order.alias("order"),
+        documents.select(F.col(key).alias("id"), F.col(source).alias("source"), place.alias("order"),
                          word_count(F.col(text)).alias("size")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     numbered = Window.partitionBy().orderBy(F.col("source").asc_nulls_last())

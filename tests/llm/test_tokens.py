@@ -145,4 +145,14 @@ def test_pipeline_stages(spark, odd_dir, odd_documents):
         assert stage(spark, docs, odd_dir).columns == docs.columns
         assert stage(spark, docs.limit(0), odd_dir).count() == 0
     kept = corpus_pipeline.drop_near_duplicates(spark, odd_documents, odd_dir)
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "3", "4", "5", "7", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "3", "4", "5", "7", "7", "None"]
+
+
+def test_pipeline_tells_rows_without_an_own_id_apart(spark, documents, odd_dir):
+    texts = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(30)]
+    rows = [(None if i % 2 else 5, t, "en", "a") for i, t in enumerate(texts)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(rows + rows + [(3, texts[1], "en", "a")]), odd_dir)
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    assert [r.doc_id for r in kept.collect() if r.text == texts[1]] == [3]
+    mixed = Counter(r.text for r in corpus_pipeline.mix_by_weight(spark, documents(rows), odd_dir).collect())
+    assert sum(mixed.values()) == 45 and max(mixed.values()) == 2
