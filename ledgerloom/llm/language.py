@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Learning reads about so many documents of each language, picked by a hash of the text.
+#: Learning reads about so many different texts of each language, picked by a hash of the text.
 SAMPLE_PER_LANGUAGE = 5_000
 #: What a text without letters gets.
 UNDETERMINED = "und"
@@ -95,14 +95,15 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn a model from texts with a known language.
 
-    Rows with a null text or language are left out.  A language with more
-    than ``per_language`` texts is learned from about that many.
+    Rows with a null text or language are left out.  Copies of a text count
+    once.  A language with more than ``per_language`` different texts is
+    learned from about that many.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
-    picked = (rows.join(sizes, "lang")
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    picked = (rows.join(F.broadcast(sizes), "lang")
               .filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) * F.col("texts") < per_language * 1_000_003)
-              .select("lang", "text"))
+              .select("lang", "text").distinct())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

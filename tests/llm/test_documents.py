@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.fingerprints import as_hex, distance, find_within, fingerprint, likeness
-from ledgerloom.llm.language import identify_languages, learn_languages
+from ledgerloom.llm.language import grams, identify_languages, learn_languages
 from ledgerloom.llm.mixing import mix_sources, schedule
 from ledgerloom.llm.near_duplicates import near_duplicates
 from ledgerloom.llm.repeated_lines import remove_spread_lines
@@ -224,6 +224,16 @@ def test_languages_held_out_and_mixed(documents):
     assert set(got[900].languages) == {"aa", "zz"} and np.isclose(got[900].languages["aa"], 0.7, atol=0.15)
 
 
+def test_a_language_is_learned_from_different_texts(documents):
+    """One text copied very often neither crowds out the others nor counts more than once."""
+    rng = random.Random(4)
+    texts = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(40)) for _ in range(400)]
+    rows = [(i, t, "aa", None) for i, t in enumerate(texts + ["copied"] * 8000)]
+    share = learn_languages(documents(rows), per_language=200).share[:, 0]
+    learned = sum(bool((share[grams(t)] > share.min()).all()) for t in texts)
+    assert 150 <= learned <= 250 and share[grams("copied")].max() < 0.01
+
+
 def test_languages_on_odd_rows(odd_documents):
     model = learn_languages(odd_documents)
     got = identify_languages(odd_documents, model).collect()
