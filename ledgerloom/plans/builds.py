@@ -46,8 +46,8 @@ def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def require_sources(tables_dir: str, names: list[str]) -> None:
-    missing = [n for n in names if not table_exists(tables_dir, n)]
+def require_sources(spark: SparkSession, tables_dir: str, names: list[str]) -> None:
+    missing = [n for n in names if not table_exists(spark, tables_dir, n)]
     if missing:
         raise MissingSourceError(f"source tables missing: {', '.join(missing)}")
 
@@ -68,7 +68,7 @@ def batch_medallion_build(spark: SparkSession, tables_dir: str, out_dir: str | N
     Every table is replaced on a rerun, never appended.
     """
     pin_utc(spark)
-    require_sources(tables_dir, MEDALLION_SOURCES)
+    require_sources(spark, tables_dir, MEDALLION_SOURCES)
     out = out_dir or new_work_dir(spark, "batch_medallion_build")
     bronze = _write_and_read(spark, read_table(spark, tables_dir, "raw_orders"), f"{out}/bronze/orders")
     clean = _write_and_read(spark, cleaning.clean_strict(bronze), f"{out}/silver/orders_clean")
@@ -111,7 +111,7 @@ def declarative_orders_build(spark: SparkSession, tables_dir: str, out_dir: str
     and its result is kept in ``_run/quality_gate``.
     """
     pin_utc(spark)
-    require_sources(tables_dir, MEDALLION_SOURCES)
+    require_sources(spark, tables_dir, MEDALLION_SOURCES)
     out = out_dir or new_work_dir(spark, "declarative_orders_build")
     path = {name: f"{out}/{name}" for name in DECLARATIVE_TABLES}
 
@@ -260,7 +260,7 @@ def sql_track_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     rows landed since the previous run.
     """
     pin_utc(spark)
-    require_sources(tables_dir, ["raw_orders", "stores", "products", "customers"])
+    require_sources(spark, tables_dir, ["raw_orders", "stores", "products", "customers"])
     track = SqlTrack(spark, out_dir or new_work_dir(spark, "sql_track_refresh"))
     return track.run(read_table(spark, tables_dir, "raw_orders"), *_dimensions(spark, tables_dir))
 
@@ -284,7 +284,7 @@ def capstone_reports(spark: SparkSession, tables_dir: str, out_dir: str | None =
     each), so the log states what the run actually produced.
     """
     pin_utc(spark)
-    require_sources(tables_dir, ["raw_orders", "stores", "products", "customers"])
+    require_sources(spark, tables_dir, ["raw_orders", "stores", "products", "customers"])
     out = out_dir or new_work_dir(spark, "capstone_reports")
     run_ts = run_clock()
     raw = read_table(spark, tables_dir, "raw_orders")

@@ -2,7 +2,7 @@
 
 Tables, logs and checkpoints may live on a shared cluster file system
 (``hdfs://``, ``s3a://``, ``abfss://`` ...).  Existence and folder tests go
-through the Hadoop ``FileSystem`` of the active session, the same one
+through the Hadoop ``FileSystem`` of the given session, the same one
 Spark's readers and writers use; a plain local path works the same way.
 """
 
@@ -17,20 +17,13 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _session(spark: SparkSession | None) -> SparkSession:
-    session = spark or SparkSession.getActiveSession()
-    if session is None:
-        raise RuntimeError("a Spark session is needed to reach the file system")
-    return session
-
-
-def exists(path: str, spark: SparkSession | None = None) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` (file or folder) exists."""
-    fs, p = _file_system(_session(spark), path)
+    fs, p = _file_system(spark, path)
     return bool(fs.exists(p))
 
 
-def is_dir(path: str, spark: SparkSession | None = None) -> bool:
+def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    fs, p = _file_system(_session(spark), path)
+    fs, p = _file_system(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

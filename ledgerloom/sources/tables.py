@@ -50,16 +50,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def path_exists(path: str) -> bool:
-    """Whether a path exists on the file system Spark reads it from."""
-    return paths.exists(path)
+def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    return paths.exists(spark, table_path(tables_dir, name))
 
 
-def table_exists(tables_dir: str, name: str) -> bool:
-    return path_exists(table_path(tables_dir, name))
-
-
-def table_stream_path(tables_dir: str, name: str) -> str:
+def table_stream_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A path a file stream source can watch for one stored table.
 
     File stream sources take folders or glob patterns.  A table stored as a
@@ -67,7 +62,7 @@ def table_stream_path(tables_dir: str, name: str) -> str:
     file is watched through a pattern matching exactly that file name.
     """
     path = table_path(tables_dir, name)
-    if paths.is_dir(path):
+    if paths.is_dir(spark, path):
         return path
     return f"{path[:-1]}[{path[-1]}]"
 

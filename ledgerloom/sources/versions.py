@@ -33,7 +33,7 @@ def _commits_path(table: str) -> str:
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Committed version numbers, oldest first (the log holds one small row per commit)."""
     path = _commits_path(table)
-    if not _exists(path):
+    if not _exists(spark, path):
         return []
     return sorted(r.version for r in spark.read.schema(COMMIT_SCHEMA).parquet(path).select("version").collect())
 
@@ -86,7 +86,7 @@ def commit_new_version(spark: SparkSession, table: str, df: DataFrame, note: str
 
 def commit_note(spark: SparkSession, table: str, version: int) -> str | None:
     path = _commits_path(table)
-    if not _exists(path):
+    if not _exists(spark, path):
         return None
     rows = spark.read.schema(COMMIT_SCHEMA).parquet(path).filter(F.col("version") == version).collect()
     return rows[0].note if rows else None

@@ -33,7 +33,8 @@ from ledgerloom.operators import merge
 from ledgerloom.plans.changes import CHANGE_UPDATE_COLUMNS, TRACKED_COLUMNS, insert_changes
 from ledgerloom.session import new_work_dir, pin_utc, run_clock
 from ledgerloom.sources import versions
-from ledgerloom.sources.tables import MONEY, ORDER_COLUMNS, path_exists, read_table, table_stream_path
+from ledgerloom.sources.paths import exists
+from ledgerloom.sources.tables import MONEY, ORDER_COLUMNS, read_table, table_stream_path
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType()),
@@ -91,7 +92,7 @@ class ChangeFeedSync:
     def _consumed_ids(self, before: int) -> DataFrame:
         """Changes consumed by the batches before one; what it logged itself in a run that died does not count."""
         path = f"{self.root}/consumed"
-        if not path_exists(path):
+        if not exists(self.spark, path):
             return self.spark.createDataFrame([], T.StructType([T.StructField("change_id", T.LongType())]))
         return (self.spark.read.schema("change_id bigint, batch bigint").parquet(path)
                 .filter(F.col("batch") < before).select("change_id"))
@@ -149,7 +150,7 @@ def change_feed_sync(spark: SparkSession, tables_dir: str, feed_root: str | None
     on it consume only change files landed since.
     """
     pin_utc(spark)
-    feed_root = feed_root or table_stream_path(tables_dir, "order_changes")
+    feed_root = feed_root or table_stream_path(spark, tables_dir, "order_changes")
     sync = ChangeFeedSync(spark, feed_root, out_dir or new_work_dir(spark, "change_feed_sync"))
     sync.seed(read_table(spark, tables_dir, "orders_tracked"))
     return sync.run()

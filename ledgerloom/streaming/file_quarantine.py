@@ -92,7 +92,7 @@ class FileQuarantine:
         return f"{self.root}/tagged"
 
     def _side(self, path: str, schema: T.StructType) -> DataFrame:
-        if not _exists(path):
+        if not _exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
