@@ -17,6 +17,7 @@ from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.near_duplicates import near_duplicates
 from ledgerloom.llm.personal_data import BASE_KINDS, find_personal_data, spans
 from ledgerloom.llm.repeated_lines import remove_spread_lines
+from ledgerloom.llm.repeated_passages import remove_repeated_passages
 from ledgerloom.llm.similar_vectors import nearest, whole_numbers
 from ledgerloom.llm.subwords import as_bytes, decode, encode, read_tokenizer
 from ledgerloom.llm.toxicity import learn_lexicon, score_toxicity
@@ -107,3 +108,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = learn_languages(documents.filter(~held_out).select("text", "lang"))
     return identify_languages(documents.select("doc_id", held_out.alias("held_out"), "text"), model).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of 35 words found elsewhere, and a digest of the others."""
+    return remove_repeated_passages(_documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
