@@ -1,27 +1,31 @@
 """Landed JSON order-event files, split into one document per array element.
 
 Each landed file is one row (``file_name``, ``loaded_at``, ``body``) whose
-body holds a top-level JSON array.  ``try_parse_json`` turns the body into
-a variant without failing on a cut-off file; a body that does not parse,
-or whose top level is not an array, yields no documents and is reported by
-file name instead.  The split is a ``posexplode`` of the array, so the
-documents of one file are produced by the task reading that file and many
-files spread over many tasks.
+body holds a top-level JSON array.  ``from_json`` splits the array before its
+elements become variants, so only one document has to fit into a variant, not
+a whole file.  A cut-off body, or one whose top level is not an array, yields no
+documents and is reported by file name instead.  The documents of one file are
+produced by the task reading that file, and many files spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.json_paths import array_at
+#: JSON as the standard has it.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parsed(files: DataFrame) -> DataFrame:
+def elements(spark: SparkSession, body: Column | str) -> Column:
+    """The elements of a top-level JSON array as variants; null if ``body`` is no such array."""
     # One repeated key in an object would else drop its whole file.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return files.select("file_name", "loaded_at",
-                        array_at(F.try_parse_json("body"), "$").alias("_elements"))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.from_json(body, "array<variant>", _STRICT)
+
+
+def _parsed(files: DataFrame) -> DataFrame:
+    return files.select("file_name", "loaded_at", elements(files.sparkSession, "body").alias("_elements"))
 
 
 def documents(files: DataFrame) -> DataFrame:

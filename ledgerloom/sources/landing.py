@@ -36,6 +36,8 @@ LANDING_COLUMNS = [
 ]
 INT_TEXT = r"^[+-]?[0-9]+$"
 MONEY_TEXT = r"^[+-]?[0-9]{1,10}(\.[0-9]{1,2})?$"
+#: Number columns of the order files: the text they accept, their type and its name in error reports.
+ORDER_NUMBERS = {"quantity": (INT_TEXT, T.IntegerType(), "an integer"), "unit_price": (MONEY_TEXT, MONEY, "a decimal(12,2)")}
 
 
 def _strip_scheme(path: str) -> str:
@@ -142,36 +144,31 @@ def null_if_blank(c: Column) -> Column:
     return F.when((c == "") | (c == "NULL"), F.lit(None).cast("string")).otherwise(c)
 
 
-def typed(bound: DataFrame, columns: Sequence[str] = LANDING_COLUMNS) -> DataFrame:
-    """Declared types: blanks null, ``quantity`` int and ``unit_price`` decimal(12,2) when exact."""
+def typed(bound: DataFrame, columns: Sequence[str] = LANDING_COLUMNS, numbers: dict[str, tuple] = ORDER_NUMBERS) -> DataFrame:
+    """Declared types: blanks null, and ``numbers`` in their type when their text is exact, else null."""
     out = []
     for c in columns:
         v = null_if_blank(F.col(c))
-        if c == "quantity":
-            v = F.when(v.rlike(INT_TEXT), v.try_cast("int"))
-        elif c == "unit_price":
-            v = F.when(v.rlike(MONEY_TEXT), v.try_cast(MONEY))
+        if c in numbers:
+            pattern, kind, _ = numbers[c]
+            v = F.when(v.rlike(pattern), v.try_cast(kind))
         out.append(v.alias(c))
     return bound.select("file_name", "line_no", *out, *[c for c in bound.columns if c.startswith("_")])
 
 
-def malformed_reasons(bound: DataFrame) -> Column:
+def malformed_reasons(numbers: dict[str, tuple] = ORDER_NUMBERS) -> Column:
     """Why a bound (untyped) line is malformed, '; '-joined; the empty string if it is not."""
-    qty = null_if_blank(F.col("quantity"))
-    price = null_if_blank(F.col("unit_price"))
-    bad_count = F.col("_fields") != F.col("_header_fields")
-    bad_qty = qty.isNotNull() & ~F.coalesce(qty.rlike(INT_TEXT) & qty.try_cast("int").isNotNull(), F.lit(False))
-    bad_price = price.isNotNull() & ~F.coalesce(price.rlike(MONEY_TEXT) & price.try_cast(MONEY).isNotNull(),
-                                                F.lit(False))
-    return F.concat_ws("; ",
-                       F.when(bad_count, F.format_string("expected %d fields, found %d",
-                                                         F.col("_header_fields"), F.col("_fields"))),
-                       F.when(bad_qty, F.concat(F.lit("quantity is not an integer: "), qty)),
-                       F.when(bad_price, F.concat(F.lit("unit_price is not a decimal(12,2): "), price)))
-
-
-def with_errors(bound: DataFrame) -> DataFrame:
-    return bound.withColumn("_error", malformed_reasons(bound))
+    reasons = [F.when(F.col("_fields") != F.col("_header_fields"), F.format_string(
+        "expected %d fields, found %d", F.col("_header_fields"), F.col("_fields")))]
+    for name, (pattern, kind, called) in numbers.items():
+        value = null_if_blank(F.col(name))
+        sound = F.coalesce(value.rlike(pattern) & value.try_cast(kind).isNotNull(), F.lit(False))
+        reasons.append(F.when(value.isNotNull() & ~sound, F.concat(F.lit(f"{name} is not {called}: "), value)))
+    return F.concat_ws("; ", *reasons)
+
+
+def with_errors(bound: DataFrame, numbers: dict[str, tuple] = ORDER_NUMBERS) -> DataFrame:
+    return bound.withColumn("_error", malformed_reasons(numbers))
 
 
 def errors(bound_with_line: DataFrame) -> DataFrame:

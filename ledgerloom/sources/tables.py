@@ -7,7 +7,8 @@ projections and filters of later steps reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.sources import paths
@@ -77,3 +78,9 @@ def append_table(df: DataFrame, path: str) -> str:
     """Append rows to the table at ``path``, creating it when absent."""
     df.write.mode("append").parquet(path)
     return path
+
+
+def with_defaults(df: DataFrame, schema: T.StructType, defaults: dict[str, Column]) -> DataFrame:
+    """``df`` with all columns of ``schema`` in its order; those that ``df`` lacks take their default, or null."""
+    missing = {f.name: defaults.get(f.name, F.lit(None)) for f in schema if f.name not in df.columns}
+    return df.withColumns(missing).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["raw_orders", "customers", "products", "stores", "order_event_files",
-          "orders_tracked", "order_changes", "landing_lines"]
+          "orders_tracked", "order_changes", "landing_lines", "reference_lines"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
