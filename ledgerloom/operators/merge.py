@@ -132,7 +132,7 @@ def refresh_keys(
     return kept.unionByName(rebuilt.select(*old.columns))
 
 
-def _touching(rows: DataFrame, touched: DataFrame, groups: Sequence[str], how: str) -> DataFrame:
+def touching(rows: DataFrame, touched: DataFrame, groups: Sequence[str], how: str) -> DataFrame:
     """Semi or anti join of ``rows`` with the touched groups, null-safe on every group column."""
     t = touched.select(*[F.col(g).alias(f"_t_{g}") for g in groups])
     cond = None
@@ -148,21 +148,21 @@ def refresh_groups(
     new_images: DataFrame,
     new_rows: DataFrame,
     build: Callable[[DataFrame], DataFrame],
-    group_of: Callable[[DataFrame], DataFrame],
     groups: Sequence[str],
 ) -> DataFrame:
     """Recompute only the report groups touched by an old or new row image.
 
     ``old_images`` and ``new_images`` are the input rows of the changed keys
     before and after the change; the groups of both are the touched groups.
+    All rows carry the columns ``groups``.
     Touched groups are rebuilt from all ``new_rows`` falling in them; groups
     left empty vanish because they are dropped from the old report and not
     rebuilt.  Groups match null-safely, so a null-date group is refreshed
     like any other.  The touched-group list is small next to the rows, so
     the planner can broadcast it into both the anti and the semi join.
     """
-    touched = group_of(old_images.unionByName(new_images)).select(*groups).distinct()
-    kept = _touching(old_report, touched, groups, "left_anti")
-    rows_of_touched = _touching(group_of(new_rows), touched, groups, "left_semi")
+    touched = old_images.select(*groups).union(new_images.select(*groups)).distinct()
+    kept = touching(old_report, touched, groups, "left_anti")
+    rows_of_touched = touching(new_rows, touched, groups, "left_semi")
     rebuilt = build(rows_of_touched)
     return kept.unionByName(rebuilt.select(*old_report.columns))

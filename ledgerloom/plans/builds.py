@@ -13,15 +13,17 @@ use it.
                             policy, checked sources, expectation metrics
                             and a quality gate after success.
 ``SqlTrack``                latest-version clean table and four reports,
-                            refreshed incrementally from newly landed rows
-                            (only touched order ids and report groups are
-                            recomputed).
+                            refreshed from newly landed rows and changed
+                            dimensions (only touched order ids and report
+                            groups are recomputed).
 ``capstone_reports``        three reports, the rejected-records table and
                             one appended reconciliation row.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +33,7 @@ from pyspark.sql import types as T
 from ledgerloom.operators import dedup, enrich, merge, quality, reports
 from ledgerloom.plans import changes, cleaning
 from ledgerloom.plans.audit import run_log_path
-from ledgerloom.plans.sales import PRODUCT_COLUMNS, enrich_orders
+from ledgerloom.plans.sales import PRODUCT_COLUMNS, STORE_COLUMNS, enrich_orders
 from ledgerloom.session import new_work_dir, pin_utc, run_clock
 from ledgerloom.sources import versions
 from ledgerloom.sources.tables import append_table, read_table, table_exists, write_table
@@ -155,20 +157,16 @@ def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 # -- SQL track --------------------------------------------------------------
 
-SQL_TRACK_REPORTS = ["daily_sales", "daily_store_sales", "daily_category_sales", "segment_sales"]
-
-
 @dataclass
-class SqlTrack:
-    """The latest-version clean table and its four reports, kept current.
+class CleanTrack:
+    """The latest-version clean table, kept current while raw rows land.
 
     The state is the newest filtered raw row per order id with every raw
-    column (so later rows can break ties), stored as a versioned table beside
-    the set of source files taken in.  A run takes the raw rows of other
-    files: with no state it builds everything; otherwise it recomputes only
-    the order ids those rows touch and the report groups the changed rows fall
-    in, which gives what a full rebuild gives.  A last commit publishes the
-    versions of all tables together, so a run that dies changes nothing.
+    column, so that later rows can break ties.  Beside it stand the row count
+    and a sum of row hashes of every source file taken in.  A run takes in,
+    whole, the files that are new or differ; rows that it has seen before change
+    nothing, since the newest per id wins.  Only the order ids of those files are
+    recomputed, which gives what a full rebuild gives.
     """
 
     spark: SparkSession
@@ -177,77 +175,126 @@ class SqlTrack:
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, name: str) -> DataFrame | None:
+    def read(self, name: str, version: int | None = None) -> DataFrame | None:
+        """A table as the last finished run left it, or one version of it; None before the first run."""
         done = versions.published(self.spark, self.root)
-        return None if done is None else versions.read_version(self.spark, self._table(name), done[name])
+        if version is None and (done is None or name not in done):
+            return None
+        return versions.read_version(self.spark, self._table(name), done[name] if version is None else version)
+
+    def version(self, name: str) -> int | None:
+        return (versions.published(self.spark, self.root) or {}).get(name)
 
     def _write(self, name: str, df: DataFrame) -> tuple[int, DataFrame]:
         version = versions.commit_new_version(self.spark, self._table(name), df, note=name)
         return version, versions.read_version(self.spark, self._table(name), version)
 
+    def _refreshed(self, raw: DataFrame) -> dict[str, int]:
+        """Versions of the tables written for new or changed source files; none if there are no such files."""
+        row = F.pmod(F.xxhash64(*raw.columns), F.lit(1 << 32))
+        files = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), F.sum(row).alias("hashes"))
+        known, old_state, new_raw = self.read("files"), self.read("state"), raw
+        if known is not None:
+            new = merge.touching(files, known, files.columns, "left_anti")
+            if new.isEmpty():
+                return {}
+            new_raw = merge.touching(raw, new, ["source_file"], "left_semi")
+        done: dict[str, int] = {}
+        done["changed"], _ = self._write("changed", new_raw.select("order_id").filter("order_id is not null").distinct())
+        state = changes.latest_rows(new_raw) if old_state is None else changes.refresh_state(old_state, new_raw)
+        done["state"], state = self._write("state", state)
+        done["clean"], _ = self._write("clean", changes.as_clean_table(state))
+        done["files"], _ = self._write("files", files)
+        return done
+
+    def refresh(self, raw: DataFrame) -> DataFrame:
+        """Take in what landed since the last run; return the clean table."""
+        if done := self._refreshed(raw):
+            versions.publish(self.spark, self.root, done)
+        return self.read("clean")
+
+
+@dataclass(frozen=True)
+class _Report:
+    """A report of the clean orders, joined to at most one dimension."""
+
+    groups: list[str]
+    build: Callable[[DataFrame], DataFrame]
+    dimension: str | None = None
+
+
+#: Per dimension: its key and the columns that reports use.
+TRACK_DIMENSIONS = {"stores": ("store_id", STORE_COLUMNS), "products": ("product_id", ["category"]),
+                    "customers": ("customer_id", ["segment"])}
+TRACK_REPORTS = {
+    "daily_sales": _Report(["order_date"], reports.daily_revenue),
+    "daily_store_sales": _Report(["order_date", "store_id"], reports.daily_store_revenue, "stores"),
+    "daily_category_sales": _Report(["order_date", "category"], reports.daily_category_revenue, "products"),
+    "segment_sales": _Report(["segment"], reports.segment_revenue, "customers"),
+}
+
+
+@dataclass
+class SqlTrack(CleanTrack):
+    """The latest-version clean table and its four reports, kept current.
+
+    A run refreshes the report groups that a changed order falls in, or fell in
+    before.  The dimensions are stored as well: where one changed, the groups of
+    all orders that refer to the changed rows are refreshed too, even if no order
+    landed.  A last commit publishes the versions of all tables together, so a run
+    that dies changes nothing.
+    """
+
     @staticmethod
     def build_reports(clean: DataFrame, stores: DataFrame, products: DataFrame,
                       customers: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "daily_sales": reports.daily_revenue(clean),
-            "daily_store_sales": changes.store_report(clean, stores),
-            "daily_category_sales": reports.daily_category_revenue(
-                enrich.enrich(clean, products, "product_id", ["category"])),
-            "segment_sales": reports.segment_revenue(enrich.enrich(clean, customers, "customer_id", ["segment"])),
-        }
-
-    @staticmethod
-    def refreshed_reports(old: dict[str, DataFrame], old_clean: DataFrame, new_clean: DataFrame,
-                          keys: DataFrame, stores: DataFrame, products: DataFrame,
-                          customers: DataFrame) -> dict[str, DataFrame]:
-        old_images = old_clean.join(keys, "order_id", "left_semi")
-        new_images = new_clean.join(keys, "order_id", "left_semi")
-
-        def with_category(rows: DataFrame) -> DataFrame:
-            return reports.with_order_date(enrich.enrich(rows, products, "product_id", ["category"]))
-
-        def with_segment(rows: DataFrame) -> DataFrame:
-            return enrich.enrich(rows, customers, "customer_id", ["segment"])
-
-        plans = {
-            "daily_sales": (lambda r: reports.daily_revenue(r.drop("order_date")),
-                            reports.with_order_date, ["order_date"]),
-            "daily_store_sales": (lambda r: changes.store_report(r.drop("order_date"), stores),
-                                  reports.with_order_date, ["order_date", "store_id"]),
-            "daily_category_sales": (lambda r: reports.daily_category_revenue(r.drop("order_date")),
-                                     with_category, ["order_date", "category"]),
-            "segment_sales": (reports.segment_revenue, with_segment, ["segment"]),
-        }
-        return {name: merge.refresh_groups(old[name], old_images, new_images, new_clean, build, group_of, groups)
-                for name, (build, group_of, groups) in plans.items()}
+        dimensions = {"stores": stores, "products": products, "customers": customers}
+        return {name: report.build(_with_dimension(clean, report, dimensions)) for name, report in TRACK_REPORTS.items()}
 
     def run(self, raw: DataFrame, stores: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-        """Take in the raw rows of files not seen before; return the daily report."""
-        files, old_state = self.read("files"), self.read("state")
-        new_raw = raw if files is None else raw.join(files, "source_file", "left_anti").select(*raw.columns)
-        if files is not None and new_raw.isEmpty():
-            return self.read("daily_sales")
-        if old_state is None:
-            state = changes.latest_rows(new_raw)
-        else:
-            state = changes.refresh_state(old_state, new_raw)
-        done: dict[str, int] = {}
-        done["files"], _ = self._write("files", raw.select("source_file").distinct())
-        done["state"], state = self._write("state", state)
-        done["clean"], clean = self._write("clean", changes.as_clean_table(state))
-        if old_state is None:
-            built = self.build_reports(clean, stores, products, customers)
-        else:
-            keys = new_raw.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-            old = {name: self.read(name) for name in SQL_TRACK_REPORTS}
-            built = self.refreshed_reports(old, changes.as_clean_table(old_state), clean, keys,
-                                           stores, products, customers)
-        for name, df in built.items():
-            done[name], _ = self._write(name, df)
-        versions.publish(self.spark, self.root, done)
+        """Take in what changed in the raw rows and the dimensions; return the daily report."""
+        before = versions.published(self.spark, self.root)
+        old_clean = self.read("clean")
+        old = {name: self.read(name) for name in TRACK_DIMENSIONS}
+        done = self._refreshed(raw)
+        clean = self.read("clean", done.get("clean"))
+        orders = self.read("changed", done["changed"]) if before and done else None
+        given, current, moved = {"stores": stores, "products": products, "customers": customers}, dict(old), {}
+        for name, (key, columns) in TRACK_DIMENSIONS.items():
+            rows = enrich.dimension(given[name], key, columns)
+            if old[name] is not None:
+                ids = merge.change_rows(old[name], rows, key).select(key).distinct()
+                if ids.isEmpty():
+                    continue
+                moved[name] = ids
+            done[name], current[name] = self._write(name, rows)
+        for name, report in TRACK_REPORTS.items():
+            if before is None:
+                built = report.build(_with_dimension(clean, report, current))
+            elif orders is None and report.dimension not in moved:
+                continue
+            else:
+                def touched(rows: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+                    parts = [] if orders is None else [rows.join(orders, "order_id", "left_semi")]
+                    if report.dimension in moved:
+                        parts.append(rows.join(moved[report.dimension], TRACK_DIMENSIONS[report.dimension][0], "left_semi"))
+                    return _with_dimension(functools.reduce(DataFrame.unionByName, parts), report, dimensions)
+
+                built = merge.refresh_groups(self.read(name), touched(old_clean, old), touched(clean, current),
+                                             _with_dimension(clean, report, current), report.build, report.groups)
+            done[name], _ = self._write(name, built)
+        if done:
+            versions.publish(self.spark, self.root, (before or {}) | done)
         return self.read("daily_sales")
 
 
+def _with_dimension(clean: DataFrame, report: _Report, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Clean orders with their date and the columns of the report's dimension."""
+    if report.dimension:
+        clean = enrich.enrich(clean, dimensions[report.dimension], *TRACK_DIMENSIONS[report.dimension])
+    return reports.with_order_date(clean)
+
+
 def _dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, tables_dir, "stores"), read_table(spark, tables_dir, "products"),
             read_table(spark, tables_dir, "customers"))
@@ -257,7 +304,7 @@ def sql_track_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     """One run of the SQL track over the raw orders; returns (order_date, revenue).
 
     Rerunning on the same ``out_dir`` after more rows land takes in only the
-    rows landed since the previous run.
+    source files that are new or have more rows than in the previous run.
     """
     pin_utc(spark)
     require_sources(spark, tables_dir, ["raw_orders", "stores", "products", "customers"])

@@ -23,7 +23,7 @@ from ledgerloom.plans import cleaning
 from ledgerloom.plans.sales import STORE_COLUMNS
 from ledgerloom.session import as_utc, new_work_dir, pin_utc, run_clock
 from ledgerloom.sources import versions
-from ledgerloom.sources.tables import ORDER_COLUMNS, RAW_ORDER_COLUMNS, read_table
+from ledgerloom.sources.tables import ORDER_COLUMNS, RAW_ORDER_COLUMNS, read_table, write_table
 
 #: Columns a change merge updates on a match; ids and dimensions never change.
 CHANGE_UPDATE_COLUMNS = ["order_ts", "quantity", "unit_price", "updated_ts"]
@@ -142,35 +142,28 @@ def refresh_clean_table(spark: SparkSession, tables_dir: str, cutoff: _dt.dateti
     """The clean table of rows before ``cutoff``, refreshed with the rows landed since."""
     pin_utc(spark)
     raw = read_table(spark, tables_dir, "raw_orders")
-    old_state = latest_rows(landed_before(raw, cutoff))
+    before = f"{new_work_dir(spark, 'refresh_clean_table')}/before"
+    old_state = spark.read.parquet(write_table(latest_rows(landed_before(raw, cutoff)), before))
     return as_clean_table(refresh_state(old_state, landed_since(raw, cutoff)))
 
 
-def store_report(clean: DataFrame, stores: DataFrame) -> DataFrame:
-    """(order_date, store_id, store_name, region, revenue, order_count) over clean rows."""
-    return reports.daily_store_revenue(enrich.enrich(clean, stores, "store_id", STORE_COLUMNS))
-
-
-def _day_and_store(rows: DataFrame) -> DataFrame:
-    return reports.with_order_date(rows)
-
-
 def refresh_report_table(spark: SparkSession, tables_dir: str, cutoff: _dt.datetime) -> DataFrame:
-    """The daily store report before ``cutoff``, refreshed for the groups new rows touch."""
+    """The daily store report before ``cutoff``, refreshed for the groups new rows touch.
+
+    The states before and after are written once and read back, since every
+    step of the refresh needs them.
+    """
     pin_utc(spark)
+    work = new_work_dir(spark, "refresh_report_table")
     raw = read_table(spark, tables_dir, "raw_orders")
     stores = read_table(spark, tables_dir, "stores")
     new_raw = landed_since(raw, cutoff)
-    old_state = latest_rows(landed_before(raw, cutoff))
-    new_state = refresh_state(old_state, new_raw)
-    old_clean, new_clean = as_clean_table(old_state), as_clean_table(new_state)
+    old_state = spark.read.parquet(write_table(latest_rows(landed_before(raw, cutoff)), f"{work}/before"))
+    new_state = spark.read.parquet(write_table(refresh_state(old_state, new_raw), f"{work}/after"))
+    old_clean, new_clean = (reports.with_order_date(enrich.enrich(as_clean_table(s), stores, "store_id", STORE_COLUMNS))
+                            for s in (old_state, new_state))
     keys = new_raw.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
     old_images = old_clean.join(keys, "order_id", "left_semi")
     new_images = new_clean.join(keys, "order_id", "left_semi")
-    old_report = store_report(old_clean, stores)
-
-    def build(rows: DataFrame) -> DataFrame:
-        return store_report(rows.drop("order_date"), stores)
-
-    return merge.refresh_groups(old_report, old_images, new_images, new_clean, build,
-                                _day_and_store, ["order_date", "store_id"])
+    return merge.refresh_groups(reports.daily_store_revenue(old_clean), old_images, new_images, new_clean,
+                                reports.daily_store_revenue, ["order_date", "store_id"])

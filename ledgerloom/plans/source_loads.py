@@ -94,13 +94,14 @@ class SourceLoads:
     root: str
     sources: Sequence[CsvSource | JsonSource] = tuple(RETAIL_SOURCES)
 
-    def _last(self) -> int:
+    def last(self) -> int:
+        """Number of the last finished load; -1 before the first."""
         done = versions.published(self.spark, self.root)
         return -1 if done is None else done["load"]
 
     def files(self) -> DataFrame:
         """Per loaded file: its table, rows parsed, loaded and skipped, the load time and the number of its load."""
-        last = self._last()
+        last = self.last()
         if last < 0:
             return self.spark.createDataFrame([], FILE_COUNTS).withColumn("load", F.lit(0))
         return (self.spark.read.schema(T.StructType([*FILE_COUNTS, T.StructField("load", T.IntegerType())])).parquet(f"{self.root}/files")
@@ -133,7 +134,7 @@ class SourceLoads:
         new = listed.filter("tbl is not null").join(done, ["tbl", "path"], "left_anti").select("tbl", "path", "abs_path").collect()
         if not new:
             return -1
-        load, at = self._last() + 1, F.lit(run_clock()).cast("timestamp_ntz")
+        load, at = self.last() + 1, F.lit(run_clock()).cast("timestamp_ntz")
         counts = []
         for source in self.sources:
             paths = [r["abs_path"] for r in new if r["tbl"] == source.table]

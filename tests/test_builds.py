@@ -70,7 +70,7 @@ def test_sql_track_refresh_equals_full_rebuild(spark, odd_dir, scratch_dir, cuto
     track.run(raw, *dims)
     full = builds.SqlTrack(spark, f"{scratch_dir}/full")
     full.run(raw, *dims)
-    for name in builds.SQL_TRACK_REPORTS + ["clean"]:
+    for name in [*builds.TRACK_REPORTS, "clean"]:
         assert bag(track.read(name)) == bag(full.read(name)), name
     assert_same_rows(track.read("daily_sales"), duck(odd_dir), plan_sql.statement("sql_track_refresh"))
 

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
-from ledgerloom.operators import merge
+from ledgerloom.operators import enrich, merge, reports
 from ledgerloom.plans import changes, cleaning
 from ledgerloom.plans import sql as plan_sql
+from ledgerloom.plans.sales import STORE_COLUMNS
 
 ORDER = ["order_id", "order_ts", "customer_id", "product_id", "store_id", "quantity", "unit_price", "updated_ts"]
 
@@ -86,8 +87,9 @@ def test_refresh_equals_full_rebuild(spark, odd_dir, cutoff):
     assert_same_rows(changes.refresh_clean_table(spark, odd_dir, cutoff), con,
                      plan_sql.statement("clean_orders_latest"))
     report = changes.refresh_report_table(spark, odd_dir, cutoff)
-    full = changes.store_report(cleaning.clean_latest(spark.read.parquet(f"{odd_dir}/raw_orders.parquet")),
-                                spark.read.parquet(f"{odd_dir}/stores.parquet"))
+    full = reports.daily_store_revenue(enrich.enrich(
+        cleaning.clean_latest(spark.read.parquet(f"{odd_dir}/raw_orders.parquet")),
+        spark.read.parquet(f"{odd_dir}/stores.parquet"), "store_id", STORE_COLUMNS))
     assert Counter(tuple(r) for r in report.collect()) == Counter(tuple(r) for r in full.collect())
 
 

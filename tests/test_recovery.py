@@ -82,7 +82,7 @@ def test_sql_track_survives_crashes_and_files_of_one_time(spark, small_dir, scra
     track.run(raw, *dims)
     whole = builds.SqlTrack(spark, f"{scratch_dir}/whole")
     whole.run(raw, *dims)
-    for name in builds.SQL_TRACK_REPORTS + ["clean"]:
+    for name in [*builds.TRACK_REPORTS, "clean"]:
         assert bag(track.read(name)) == bag(whole.read(name)), name
 
 
