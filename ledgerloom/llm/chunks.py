@@ -119,9 +119,9 @@ class Words:
         inner = offsets[1:-1]
         joined = inner[~blank[inner] & ~blank[inner + 1]]
         starts[joined] = stops[joined] = True
-        starts, stops = np.flatnonzero(starts), np.flatnonzero(stops)
-        self.ends = np.searchsorted(starts, offsets[1:])
-        self.hashes = _hashes(data, starts, stops)
+        self.data, self.starts, self.stops = data, np.flatnonzero(starts), np.flatnonzero(stops)
+        self.ends = np.searchsorted(self.starts, offsets[1:])
+        self.hashes = _hashes(data, self.starts, self.stops)
 
     def spans(self) -> Iterator[tuple[int, int]]:
         """Where the words of each text begin and end."""

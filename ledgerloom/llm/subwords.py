@@ -1,7 +1,9 @@
 """Byte-pair encoding and decoding with a table of distinct words.
 
-No token crosses white space, so a text's ids are those of its words in order.  Each distinct word is encoded once by the tokenizer, and its ids are
-joined back wherever the word stands.  Decoding joins ids with their pieces.
+No token crosses white space, so a text's ids are those of its words in order.
+Texts stay in chunks.  Each chunk sends its distinct words to a table of words,
+where each different one is encoded once for many chunks together, and gets their
+ids back in the same order.  Decoding joins ids with their pieces.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +22,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from ledgerloom.llm.chunks import Words, chunked, per_chunk
 from ledgerloom.llm.staging import Stage
-from ledgerloom.llm.word_tables import PackedTexts, values_by_place
 
 #: Documents handed on together.
 ROWS = 500
+#: Words encoded at once.
+WORDS = 20_000
+#: Chunks whose words are encoded together, on average, and the parts that their words are dealt to.
+TOGETHER = 64
+PARTS = 16
 
 _CLOSING = re.compile(rb"[.,](?<=[a-z].)(?=[ \n]|$)")
 _ACCENTS = re.compile("[\u0300-\u036f]")
 
 
-def split_words(text: str) -> list[bytes]:
-    """Parts of a text that the tokenizer encodes on their own: words, and the full stop or comma after one.
+def _parted(text: str) -> bytes:
+    """A text with blanks between the parts that the tokenizer encodes on their own: words, and the full stop or comma after one.
 
     A-Z are lower-cased, as the tokenizer does, so that fewer words differ.
     Texts where that could matter stay as they are: a special token's name
@@ -39,8 +47,20 @@ def split_words(text: str) -> list[bytes]:
     """
     raw = text.encode("utf-8")
     if "<|" in text or _ACCENTS.search(text):
-        return raw.split()
-    return _CLOSING.sub(rb" \g<0>", raw.lower()).split()
+        return raw
+    return _CLOSING.sub(rb" \g<0>", raw.lower())
+
+
+class _DistinctWords:
+    """The distinct words of a chunk in the order of their hashes, dealt to parts of equal ranges of hashes."""
+
+    def __init__(self, texts: pa.Scalar):
+        words = Words(pa.array([_parted(t) for t in texts.values.to_pylist()], pa.binary()))
+        self.ends = words.ends
+        hashes, first, self.places = np.unique(words.hashes, return_index=True, return_inverse=True)
+        data = words.data.tobytes()
+        self.words = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.stops[first].tolist())]
+        self.cuts = np.searchsorted(hashes >> np.uint64(60), np.arange(PARTS + 1))
 
 
 def read_tokenizer(path: str) -> str:
@@ -57,40 +77,63 @@ def encode(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     gives for the whole text without added special tokens.  A null or empty
     text has no ids.  Repeated and null keys are rows like any other.
     """
-    packed = PackedTexts(documents, key, text, split_words, Stage(documents.sparkSession, "subwords"))
-
-    @F.arrow_udf(T.BinaryType())
-    def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    stage = Stage(documents.sparkSession, "subwords")
+    chunks = chunked(documents, key, text, stage)
+    regions = 1 + chunks.count() // TOGETHER
+    narrow = np.uint16 if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else np.uint32
+
+    def ask(chunk: pa.Scalar, texts: pa.Scalar) -> Iterator[pa.RecordBatch]:
+        own = _DistinctWords(texts)
+        yield pa.record_batch({
+            "chunk": pa.array([chunk.as_py()] * PARTS, pa.int64()), "part": pa.array(range(PARTS), pa.int32()),
+            "words": pa.array([b" ".join(own.words[a:b]) for a, b in zip(own.cuts[:-1], own.cuts[1:])], pa.binary())})
+
+    def encode_words(table: pa.Table) -> pa.Table:
+        """Ids of each chunk's words, of which each different one is encoded once."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         model = Tokenizer.from_str(tokenizer)
-        for words in batches:
-            found = model.encode_batch_fast([w.decode("utf-8") for w in words.to_pylist()], add_special_tokens=False)
-            yield pa.array([np.array(e.ids, "<u4").tobytes() for e in found], pa.binary())
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, ends, places, values in zip(*batch.columns):
-                coded = values_by_place(values, pa.binary())
-                ids, stops = _joined_ids(coded, places.values.to_numpy(), ends.values.to_numpy())
-                for at in range(0, len(keys), ROWS):
-                    own = stops[at:at + ROWS + 1]
-                    yield pa.record_batch({
-                        "id": keys.values[at:at + ROWS],
-                        "ids": pa.ListArray.from_arrays((own - own[0]).astype(np.int32), ids[own[0]:own[-1]])})
-
-    coded = packed.words().select("places", encode_words("word").alias("value"))
-    return (packed.joined(coded).select("ids", "ends", "places", "values")
-            .mapInArrow(place, "id long, ids array<int>").withColumnRenamed("id", key))
-
-
-def _joined_ids(coded: pa.Array, places: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all words in order, and where each text starts in them and the last one stops."""
-    lengths = pc.binary_length(coded).to_numpy(zero_copy_only=False).astype(np.int64) // 4
-    starts = np.cumsum(lengths) - lengths
-    table = np.frombuffer(b"".join(coded.to_pylist()), "<i4")
-    stops = np.concatenate([[0], np.cumsum(lengths[places])])
-    found = np.repeat(starts[places] - stops[:-1], lengths[places]) + np.arange(stops[-1])
-    return table[found], stops[np.concatenate([[0], ends])]
+        lists = [words.split() for words in table["words"].to_pylist()]
+        place_of = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(lists)))}
+        distinct, coded = list(place_of), []
+        for at in range(0, len(distinct), WORDS):
+            found = model.encode_batch_fast([w.decode("utf-8") for w in distinct[at:at + WORDS]], add_special_tokens=False)
+            coded += [np.array(e.ids, narrow).tobytes() for e in found]
+        counts = np.array([len(ids) for ids in coded], np.uint32) // np.dtype(narrow).itemsize
+        places = [[place_of[word] for word in words] for words in lists]
+        return pa.table({"chunk": table["chunk"], "part": table["part"],
+                         "counts": pa.array([counts[own].tobytes() if own else b"" for own in places], pa.binary()),
+                         "ids": pa.array([b"".join([coded[i] for i in own]) for own in places], pa.binary())})
+
+    def put_back(chunk: pa.Scalar, keys: pa.Scalar, texts: pa.Scalar, parts: pa.Scalar) -> Iterator[pa.RecordBatch]:
+        own = _DistinctWords(texts)
+        rows = sorted(parts.as_py(), key=lambda row: row["part"])
+        counts = np.frombuffer(b"".join(row["counts"] for row in rows), np.uint32).astype(np.int64)
+        ids = np.frombuffer(b"".join(row["ids"] for row in rows), narrow).astype(np.int32)
+        ids, stops = _joined_ids(ids, counts, own.places, own.ends)
+        for at in range(0, len(keys), ROWS):
+            part = stops[at:at + ROWS + 1]
+            yield pa.record_batch({
+                "id": keys.values[at:at + ROWS],
+                "ids": pa.ListArray.from_arrays((part - part[0]).astype(np.int32), ids[part[0]:part[-1]])})
+
+    coded = (per_chunk(chunks.select("chunk", "texts"), ask, "chunk long, part int, words binary")
+             .groupBy(F.pmod(F.xxhash64("chunk"), F.lit(regions)).alias("region"), "part")
+             .applyInArrow(encode_words, "chunk long, part int, counts binary, ids binary")
+             .groupBy("chunk").agg(F.collect_list(F.struct("part", "counts", "ids")).alias("parts")))
+    kind = documents.schema[key].dataType.simpleString()
+    return per_chunk(chunks.join(coded, "chunk").select("chunk", "keys", "texts", "parts"), put_back,
+                     f"id {kind}, ids array<int>").withColumnRenamed("id", key)
+
+
+def _joined_ids(ids: np.ndarray, counts: np.ndarray, places: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all words in order, and where each text starts in them and the last one stops.
+
+    ``ids`` holds those of the distinct words, ``counts`` how many each has.
+    """
+    starts = np.cumsum(counts) - counts
+    stops = np.concatenate([[0], np.cumsum(counts[places])])
+    found = np.repeat(starts[places] - stops[:-1], counts[places]) + np.arange(stops[-1])
+    return ids[found], stops[np.concatenate([[0], ends])]
 
 
 def decode(ids: Column, tokenizer: str) -> Column:
