@@ -68,10 +68,8 @@ def expect_or_drop(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """
     raw = _raw(spark, tables_dir)
     rules = cleaning.expectations() + [cleaning.known_customer_expectation()]
-    kept, metrics = quality.expect_or_drop(raw, rules)
     out = out_dir or new_work_dir(spark, "expect_or_drop")
-    write_table(kept, f"{out}/kept")
-    write_table(metrics, f"{out}/expectation_metrics")
+    write_table(quality.write_expected(raw, rules, f"{out}/kept"), f"{out}/expectation_metrics")
     return spark.read.parquet(f"{out}/expectation_metrics")
 
 

@@ -86,6 +86,30 @@ def pending_changes(spark: SparkSession, tables_dir: str, consumed_through: _dt.
     return pending(read_table(spark, tables_dir, "order_changes"), consumed_through)
 
 
+def merge_pending(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Merge the changes that no earlier run on ``out_dir`` consumed; return (has_data, n), the changes merged.
+
+    The last change consumed is published together with the merged table, so a
+    run that dies consumes nothing and no change is merged twice.  With nothing
+    waiting, a run only reads the feed.
+    """
+    pin_utc(spark)
+    done = versions.published(spark, out_dir)
+    place = F.struct(F.unix_micros(F.col("changed_at").cast("timestamp")).alias("at"), F.col("change_id").alias("id"))
+    waiting = read_table(spark, tables_dir, "order_changes")
+    if done is not None:
+        waiting = waiting.filter(place > F.struct(F.lit(done["changed_at"]).cast("long").alias("at"),
+                                                  F.lit(done["change_id"]).cast("long").alias("id")))
+    n, last = waiting.agg(F.count(F.lit(1)), F.max(place)).first()
+    if n:
+        tracked = (read_table(spark, tables_dir, "orders_tracked") if done is None
+                   else versions.read_version(spark, f"{out_dir}/tracked", done["tracked"]))
+        merged = apply_changes(tracked, waiting, run_clock(), update_columns=CHANGE_UPDATE_COLUMNS)
+        version = versions.commit_new_version(spark, f"{out_dir}/tracked", merged, note="merge_pending")
+        versions.publish(spark, out_dir, {"tracked": version, "changed_at": last["at"], "change_id": last["id"]})
+    return spark.createDataFrame([(n > 0, n)], "has_data boolean, n long")
+
+
 def landed_before(raw: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     return raw.filter(F.col("landed_at") < F.lit(as_utc(cutoff)).cast("timestamp_ntz"))
 

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
 from ledgerloom.operators import enrich, merge, reports
+from ledgerloom.operators.dedup import with_key_count
+from ledgerloom.operators.quality import Rule, write_expected
 from ledgerloom.plans import changes, cleaning
 from ledgerloom.plans import sql as plan_sql
 from ledgerloom.plans.sales import STORE_COLUMNS
+from ledgerloom.sources import versions
 
 ORDER = ["order_id", "order_ts", "customer_id", "product_id", "store_id", "quantity", "unit_price", "updated_ts"]
 
@@ -115,3 +118,45 @@ def test_pending_changes(spark, odd_dir):
     assert (row.has_data, row.n) == (False, 0)
     row = changes.pending_changes(spark, odd_dir, dt.datetime(2000, 1, 1)).first()
     assert row.has_data and row.n == spark.read.parquet(f"{odd_dir}/order_changes.parquet").count()
+
+
+def test_pending_changes_are_merged_once(spark, odd_dir, scratch_dir):
+    feed = spark.read.parquet(f"{odd_dir}/order_changes.parquet")
+    times = sorted(r["changed_at"] for r in feed.select("changed_at").collect())
+    middle = times[len(times) // 2]
+    spark.read.parquet(f"{odd_dir}/orders_tracked.parquet").write.parquet(f"{scratch_dir}/tables/orders_tracked.parquet")
+    path, out = f"{scratch_dir}/tables/order_changes.parquet", f"{scratch_dir}/out"
+    first, later = (feed.filter(F.col("changed_at") <= middle), feed.filter(F.col("changed_at") > middle))
+    first.write.parquet(path)
+    counts = [first.count(), later.count()]
+    assert tuple(changes.merge_pending(spark, f"{scratch_dir}/tables", out).first()) == (True, counts[0])
+    later.write.mode("append").parquet(path)
+    assert tuple(changes.merge_pending(spark, f"{scratch_dir}/tables", out).first()) == (True, counts[1])
+    assert tuple(changes.merge_pending(spark, f"{scratch_dir}/tables", out).first()) == (False, 0)
+    assert versions.committed_versions(spark, f"{out}/tracked") == [0, 1]
+    whole = changes.merge_changes(spark, odd_dir).drop("last_synced")
+    got = versions.read_latest(spark, f"{out}/tracked").drop("last_synced")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, whole.collect()))
+
+
+def test_kept_rows_and_counts_come_from_one_pass(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "a"), (0, "b"), (None, None), (5, None)], "n int, k string")
+    rules = [Rule("positive", F.col("n") > 0, null_fails=True), Rule("keyed", F.col("k").isNotNull())]
+    counts = write_expected(rows, rules, f"{scratch_dir}/kept")
+    assert {tuple(r) for r in counts.collect()} == {("positive", 2), ("keyed", 2)}
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/kept").collect()] == [(1, "a")]
+
+
+def test_rows_without_a_key_are_spread(spark):
+    rows = spark.range(4_000).select(F.when(F.col("id") < 3_000, None).otherwise(F.col("id") % 500).cast("string").alias("order_id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        counted = with_key_count(rows, "order_id", "n")
+        assert Counter(r["n"] for r in counted.collect()) == {None: 3_000, 2: 1_000}
+        places = counted.withColumn("partition", F.spark_partition_id()).collect()
+        sizes = Counter(r["partition"] for r in places if r["order_id"] is None)
+        assert len(sizes) == 8 and max(sizes.values()) < 600
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
