@@ -178,5 +178,7 @@ def per_chunk(chunks: DataFrame, step: Callable[..., Iterator[pa.RecordBatch]],
         for batch in batches:
             for row in zip(*batch.columns):
                 yield from step(*row)
+                # Workers live on between tasks, so what a chunk needed is handed back.
+                pa.default_memory_pool().release_unused()
 
     return chunks.mapInArrow(run, schema)
