@@ -172,7 +172,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 35, key: str = "
         [counted(_texts_hashes(texts.values), chunk.as_py())]), _VALUES)).withColumnRenamed("found", "copies")
     chunks = chunks.join(stage.keep(copies, "copies"), "chunk", "left")
 
-    def anchors_of(chunk: pa.Scalar, texts: pa.Scalar, copies: pa.Scalar) -> _Anchors:
+    def anchors_of(chunk: pa.Scalar, texts: pa.Scalar, copies: pa.Scalar) -> tuple[Words, _Anchors]:
         words = Words(texts.values)
         return words, _Anchors(words, _copies(texts, chunk.as_py(), copies)[1], width)
 
