@@ -27,7 +27,7 @@ from ledgerloom.llm.word_tables import PackedTexts, values_by_place
 #: Word pairs seen up to this often are discounted.
 DISCOUNTED = 5
 #: Pairs that one task sorts and counts, on average.
-PAIRS_TOGETHER = 2_500_000
+PAIRS_TOGETHER = 1_000_000
 #: A first word that starts more than one in so many pairs is spread; there are at most as many of them.
 COMMON = 1_000
 
@@ -179,6 +179,8 @@ def _scored(chunks: DataFrame, vocabulary: Vocabulary, common: np.ndarray, stage
         counted[DISCOUNTED] = (own.count == DISCOUNTED + 1).sum()
         value = np.concatenate([counted.astype(float), np.column_stack(sums).astype(float).ravel()])
         kept = (word == -1) | np.isin(word, common)
+        del own
+        pa.default_memory_pool().release_unused()  # workers live on between groups
         return pa.table({"word": word[kept], "kind": kind[kept].astype(np.int32), "value": value[kept]})
 
     facts = blocks.applyInArrow(count, "word long, kind int, value double").groupBy("word", "kind").agg(
@@ -212,6 +214,7 @@ def _scored(chunks: DataFrame, vocabulary: Vocabulary, common: np.ndarray, stage
             sums = np.bincount(places, weights=part)
             used = np.flatnonzero(np.bincount(places))
             out.append(pa.table({"chunk": pa.array([chunk] * len(used), pa.int64()), "at": used, "score": sums[used]}))
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables(out)
 
     scores = (blocks.applyInArrow(score, "chunk long, at long, score double")
