@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,19 +129,22 @@ def _scored(chunks: DataFrame, vocabulary: Vocabulary, common: np.ndarray, stage
 
     def numbers(columns: tuple) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all tokens of a chunk, and where each text ends."""
-        _, _, _, ends, places, values = columns
+        _, _, _, ends, places, values = columns[:6]
         return values_by_place(values, pa.int64()).to_numpy()[places.values.to_numpy()], ends.values.to_numpy()
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What each text of a chunk adds up to."""
         for batch in batches:
             for columns in zip(*batch.columns):
                 found, ends = numbers(columns)
                 starts = np.concatenate([[0], ends[:-1]])
+                at, score = (columns[6].values.field(name).flatten().to_numpy() for name in ("at", "score"))
                 yield pa.record_batch({
-                    "chunk": pa.array([columns[0].as_py()] * len(ends), pa.int64()),
-                    "at": np.arange(len(ends)), "id": columns[1].values, "n_tokens": ends - starts,
+                    "id": columns[1].values, "n_tokens": ends - starts,
                     "n_known": np.add.reduceat((vocabulary.counts(found) > 0).astype(np.int64), starts),
-                    "base_score": np.add.reduceat(np.log10(vocabulary.shares(found)), starts)})
+                    "base_score": np.add.reduceat(np.log10(vocabulary.shares(found)), starts),
+                    "score": np.bincount(at, weights=score, minlength=len(ends))})
+                pa.default_memory_pool().release_unused()
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,19 +211,23 @@ def _scored(chunks: DataFrame, vocabulary: Vocabulary, common: np.ndarray, stage
         given = np.where(own.count > 0, own.count * factors[level] * (scale / safe)[group], weight[group] * own.share)
         logs = np.empty(len(own.order))
         logs[own.order] = np.repeat(np.log10(given), own.length)
-        lengths = [len(c) for c in table["at"].combine_chunks()]
-        out = []
-        for chunk, at, part in zip(table["chunk"].to_pylist(), table["at"].combine_chunks(), np.split(logs, np.cumsum(lengths)[:-1])):
-            places = at.values.to_numpy()
-            sums = np.bincount(places, weights=part)
-            used = np.flatnonzero(np.bincount(places))
-            out.append(pa.table({"chunk": pa.array([chunk] * len(used), pa.int64()), "at": used, "score": sums[used]}))
+        cuts = np.cumsum(pc.list_value_length(table["at"]).to_numpy())[:-1]
+        lengths, places, added = [0], [], []
+        for at, part in zip(table["at"].combine_chunks(), np.split(logs, cuts)):
+            of = at.values.to_numpy()
+            places.append(np.flatnonzero(np.bincount(of)).astype(np.int32))
+            added.append(np.bincount(of, weights=part)[places[-1]])
+            lengths.append(len(places[-1]))
+        ends = pa.array(np.cumsum(lengths), pa.int32())
         pa.default_memory_pool().release_unused()
-        return pa.concat_tables(out)
-
-    scores = (blocks.applyInArrow(score, "chunk long, at long, score double")
-              .groupBy("chunk", "at").agg(F.sum("score").alias("score")))
-    singles = chunks.mapInArrow(single, "chunk long, at long, id long, n_tokens long, n_known long, base_score double")
-    return singles.join(scores, ["chunk", "at"]).select(
+        return pa.table({"chunk": table["chunk"], "at": pa.ListArray.from_arrays(ends, np.concatenate(places)),
+                         "score": pa.ListArray.from_arrays(ends, np.concatenate(added))})
+
+    # One row per chunk and block of pairs; a chunk gathers at most one sum per token of its own.
+    sums = (blocks.applyInArrow(score, "chunk long, at array<int>, score array<double>")
+            .groupBy("chunk").agg(F.collect_list(F.struct("at", "score")).alias("sums")))
+    scored = chunks.join(sums, "chunk").mapInArrow(
+        texts, "id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(
         F.col("id").alias(key), "n_tokens", "n_known", F.lit(vocabulary.total).cast("long").alias("train_tokens"),
         "base_score", "score")
