@@ -17,13 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.shingles import mix, words
 from ledgerloom.llm.staging import Stage
-from ledgerloom.llm.word_tables import PackedTexts, values_by_place
+from ledgerloom.llm.word_tables import PackedTexts, packed, unpacked, values_by_place
 
 #: Word pairs seen up to this often are discounted.
 DISCOUNTED = 5
@@ -79,16 +78,16 @@ class _Pairs:
     """The word pairs of one partition, counted."""
 
     def __init__(self, table: pa.Table, vocabulary: Vocabulary):
-        def flat(name: str) -> np.ndarray:
-            return np.concatenate([c.values.to_numpy(zero_copy_only=False) for c in table[name].combine_chunks()])
+        def flat(name: str, kind: type) -> np.ndarray:
+            return np.concatenate([unpacked(c.as_py(), kind) for c in table[name]])
 
-        before, word = flat("before"), flat("word")
+        before, word = flat("before", np.int64), flat("word", np.int64)
         order = np.lexsort((word, before))
         before, word = before[order], word[order]
         self.order = order
         self.start = np.flatnonzero(np.concatenate(
             [[True], (before[1:] != before[:-1]) | (word[1:] != word[:-1])]))
-        self.count = np.add.reduceat(flat("learn")[order].astype(np.int64), self.start)
+        self.count = np.add.reduceat(flat("learn", np.bool_)[order].astype(np.int64), self.start)
         self.before, self.share = before[self.start], vocabulary.shares(word[self.start])
         self.group = _runs(self.before)
         self.length = np.diff(np.append(self.start, len(before)))
@@ -110,9 +109,9 @@ def score_texts(documents: DataFrame, learn: Column, key: str = "doc_id", text:
     """
     spark = documents.sparkSession
     stage = Stage(spark, "word-model")
-    packed = PackedTexts(documents, key, text, tokens, stage, counted=learn)
+    kept = PackedTexts(documents, key, text, tokens, stage, counted=learn)
     # Row numbers of a sorted table rise with its order.
-    ordered = packed.words().select("n", "places").orderBy(F.col("n").desc(), F.col("places")[0])
+    ordered = kept.words().select("n", "places").orderBy(F.col("n").desc(), F.col("places")[0])
     numbered = stage.keep(ordered.withColumn("value", F.monotonically_increasing_id()), "vocabulary")
     steps = (numbered.groupBy("n").agg(F.min("value").alias("first"), F.count(F.lit(1)).alias("words"))
              .toPandas().sort_values("first"))
@@ -120,7 +119,7 @@ def score_texts(documents: DataFrame, learn: Column, key: str = "doc_id", text:
     vocabulary.total = int((steps["n"] * steps["words"]).sum())
     common = np.array([r["value"] for r in numbered.filter(
         F.col("n") * COMMON > vocabulary.total).select("value").collect()], np.int64)
-    return _scored(packed.joined(numbered), vocabulary, common, stage, key)
+    return _scored(kept.joined(numbered), vocabulary, common, stage, key)
 
 
 def _scored(chunks: DataFrame, vocabulary: Vocabulary, common: np.ndarray, stage: Stage, key: str) -> DataFrame:
@@ -130,7 +129,7 @@ def _scored(chunks: DataFrame, vocabulary: Vocabulary, common: np.ndarray, stage
     def numbers(columns: tuple) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all tokens of a chunk, and where each text ends."""
         _, _, _, ends, places, values = columns[:6]
-        return values_by_place(values, pa.int64()).to_numpy()[places.values.to_numpy()], ends.values.to_numpy()
+        return values_by_place(values, pa.int64()).to_numpy()[unpacked(places.as_py(), np.int32)], ends.values.to_numpy()
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What each text of a chunk adds up to."""
@@ -159,13 +158,11 @@ def _scored(chunks: DataFrame, vocabulary: Vocabulary, common: np.ndarray, stage
                 for own in np.split(order, _runs(part[order])[1:]):
                     yield pa.record_batch({
                         "part": part[own[:1]], "chunk": pa.array([columns[0].as_py()], pa.int64()),
-                        "before": pa.array([before[own]], pa.list_(pa.int64())),
-                        "word": pa.array([word[own]], pa.list_(pa.int64())),
-                        "at": pa.array([at[own]], pa.list_(pa.int32())),
-                        "learn": pa.array([learn[own]], pa.list_(pa.bool_()))})
+                        **{name: pa.array([packed(values[own])], pa.binary())
+                           for name, values in (("before", before), ("word", word), ("at", at), ("learn", learn))}})
 
     name = f"word_pairs_{uuid.uuid4().hex}"
-    (chunks.mapInArrow(pairs, "part int, chunk long, before array<long>, word array<long>, at array<int>, learn array<boolean>")
+    (chunks.mapInArrow(pairs, "part int, chunk long, before binary, word binary, at binary, learn binary")
      .write.bucketBy(min(parts, 4_096), "part").option("compression", "zstd")
      .option("path", stage.path("pairs")).saveAsTable(name))
     blocks = spark.table(name).groupBy("part")
@@ -211,10 +208,10 @@ def _scored(chunks: DataFrame, vocabulary: Vocabulary, common: np.ndarray, stage
         given = np.where(own.count > 0, own.count * factors[level] * (scale / safe)[group], weight[group] * own.share)
         logs = np.empty(len(own.order))
         logs[own.order] = np.repeat(np.log10(given), own.length)
-        cuts = np.cumsum(pc.list_value_length(table["at"]).to_numpy())[:-1]
-        lengths, places, added = [0], [], []
-        for at, part in zip(table["at"].combine_chunks(), np.split(logs, cuts)):
-            of = at.values.to_numpy()
+        lengths, places, added, start = [0], [], [], 0
+        for at in table["at"]:
+            of = unpacked(at.as_py(), np.int32)
+            part, start = logs[start:start + len(of)], start + len(of)
             places.append(np.flatnonzero(np.bincount(of)).astype(np.int32))
             added.append(np.bincount(of, weights=part)[places[-1]])
             lengths.append(len(places[-1]))

@@ -24,10 +24,21 @@ from ledgerloom.llm.staging import Stage
 #: Text bytes of a chunk; one longer text is a chunk of its own.
 CHUNK_BYTES = 8 << 20
 
-_CHUNK = ("chunk long, ids array<long>, counted array<boolean>, ends array<long>, places array<int>, "
+_CHUNK = ("chunk long, ids array<long>, counted array<boolean>, ends array<long>, places binary, "
           "words array<binary>, counts array<long>")
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, first bytes first: Spark passes them on as one value, and they compress well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T).tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``packed`` was given."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 class _Chunk:
     """Texts as places in a list of distinct words, in order of first use."""
 
@@ -52,7 +63,7 @@ class _Chunk:
         return pa.record_batch({
             "chunk": pa.array([number], pa.int64()), "ids": pa.array([self.ids], pa.list_(pa.int64())),
             "counted": pa.array([self.counted], pa.list_(pa.bool_())),
-            "ends": pa.array([np.cumsum(lengths)], pa.list_(pa.int64())), "places": pa.array([places], pa.list_(pa.int32())),
+            "ends": pa.array([np.cumsum(lengths)], pa.list_(pa.int64())), "places": pa.array([packed(places)], pa.binary()),
             "words": pa.array([list(self.place_of)], pa.list_(pa.binary())), "counts": pa.array([counts], pa.list_(pa.int64()))})
 
 
