@@ -31,6 +31,9 @@ PAIRS_TOGETHER = 1_000_000
 #: A first word that starts more than one in so many pairs is spread; there are at most as many of them.
 COMMON = 1_000
 
+#: Bits that ``monotonically_increasing_id`` leaves for the rows of a partition.
+ROW_BITS = 33
+
 #: Stands for the end of a text, and before its first word.  No word holds a line feed.
 END = b"\n"
 
@@ -56,12 +59,21 @@ def good_turing(seen: dict[int, int]) -> np.ndarray:
 
 
 class Vocabulary:
-    """Word counts by word number.  Numbers fall with the count, so the first number of each count is enough."""
+    """Word counts by word number.  Numbers fall with the count, so the first number of each count is enough.
+
+    Rows of a table are numbered per partition, with gaps in between; ``dense`` closes them, given the rows of each.
+    """
 
-    def __init__(self, first: np.ndarray, count: np.ndarray, size: int):
-        self.first, self.count = first, count
+    def __init__(self, first: np.ndarray, count: np.ndarray, size: int, rows: dict[int, int]):
+        self.before = np.zeros(max(rows, default=0) + 2, np.int64)
+        self.before[np.array(list(rows), np.int64) + 1] = list(rows.values())
+        self.before = np.cumsum(self.before)
+        self.first, self.count = self.dense(first), count
         self.total, self.size = 0, size
 
+    def dense(self, row_ids: np.ndarray) -> np.ndarray:
+        return self.before[row_ids >> ROW_BITS] + (row_ids & ((1 << ROW_BITS) - 1))
+
     def counts(self, numbers: np.ndarray) -> np.ndarray:
         return self.count[np.searchsorted(self.first, numbers, side="right") - 1]
 
@@ -69,6 +81,13 @@ class Vocabulary:
         return (self.counts(numbers) + 0.5) / (self.total + 0.5 * (self.size + 1))
 
 
+def _by_pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The order of pairs by first, then second word."""
+    if max(before.max(initial=0), word.max(initial=0)) < 1 << 31:
+        return np.argsort(before << 32 | word)  # two short numbers make one, which sorts much faster
+    return np.lexsort((word, before))
+
+
 def _runs(sorted_values: np.ndarray) -> np.ndarray:
     """Starts of the runs of equal values."""
     return np.flatnonzero(np.concatenate([[True], sorted_values[1:] != sorted_values[:-1]]))
@@ -82,7 +101,7 @@ class _Pairs:
             return np.concatenate([unpacked(c.as_py(), kind) for c in table[name]])
 
         before, word = flat("before", np.int64), flat("word", np.int64)
-        order = np.lexsort((word, before))
+        order = _by_pair(before, word)
         before, word = before[order], word[order]
         self.order = order
         self.start = np.flatnonzero(np.concatenate(
@@ -115,10 +134,11 @@ def score_texts(documents: DataFrame, learn: Column, key: str = "doc_id", text:
     numbered = stage.keep(ordered.withColumn("value", F.monotonically_increasing_id()), "vocabulary")
     steps = (numbered.groupBy("n").agg(F.min("value").alias("first"), F.count(F.lit(1)).alias("words"))
              .toPandas().sort_values("first"))
-    vocabulary = Vocabulary(steps["first"].to_numpy(), steps["n"].to_numpy(), int(steps["words"][steps["n"] > 0].sum()))
+    rows = {r["part"]: r["count"] for r in numbered.groupBy(F.shiftright("value", ROW_BITS).alias("part")).count().collect()}
+    vocabulary = Vocabulary(steps["first"].to_numpy(np.int64), steps["n"].to_numpy(), int(steps["words"][steps["n"] > 0].sum()), rows)
     vocabulary.total = int((steps["n"] * steps["words"]).sum())
-    common = np.array([r["value"] for r in numbered.filter(
-        F.col("n") * COMMON > vocabulary.total).select("value").collect()], np.int64)
+    common = vocabulary.dense(np.array([r["value"] for r in numbered.filter(
+        F.col("n") * COMMON > vocabulary.total).select("value").collect()], np.int64))
     return _scored(kept.joined(numbered), vocabulary, common, stage, key)
 
 
@@ -129,7 +149,8 @@ def _scored(chunks: DataFrame, vocabulary: Vocabulary, common: np.ndarray, stage
     def numbers(columns: tuple) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all tokens of a chunk, and where each text ends."""
         _, _, _, ends, places, values = columns[:6]
-        return values_by_place(values, pa.int64()).to_numpy()[unpacked(places.as_py(), np.int32)], ends.values.to_numpy()
+        found = vocabulary.dense(values_by_place(values, pa.int64()).to_numpy())
+        return found[unpacked(places.as_py(), np.int32)], ends.values.to_numpy()
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What each text of a chunk adds up to."""
@@ -153,11 +174,12 @@ def _scored(chunks: DataFrame, vocabulary: Vocabulary, common: np.ndarray, stage
                 at = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=0))
                 learn = columns[2].values.to_numpy(zero_copy_only=False)[at]
                 spread = np.where(np.isin(before, common), word, 0)
-                part = (mix(before.astype(np.uint64) + mix(spread.astype(np.uint64))) % np.uint64(parts)).astype(np.int32)
-                order = np.lexsort((word, before, part))
+                part = (mix(before.astype(np.uint64) + mix(spread.astype(np.uint64))) % np.uint64(parts)).astype(np.int16 if parts < 1 << 15 else np.int32)
+                order = _by_pair(before, word)
+                order = order[np.argsort(part[order], kind="stable")]
                 for own in np.split(order, _runs(part[order])[1:]):
                     yield pa.record_batch({
-                        "part": part[own[:1]], "chunk": pa.array([columns[0].as_py()], pa.int64()),
+                        "part": part[own[:1]].astype(np.int32), "chunk": pa.array([columns[0].as_py()], pa.int64()),
                         **{name: pa.array([packed(values[own])], pa.binary())
                            for name, values in (("before", before), ("word", word), ("at", at), ("learn", learn))}})
 
