@@ -46,21 +46,35 @@ def _parted(text: str) -> bytes:
     letter but not a capital.
     """
     raw = text.encode("utf-8")
-    if "<|" in text or _ACCENTS.search(text):
+    if "<|" in text or not text.isascii() and _ACCENTS.search(text):
         return raw
     return _CLOSING.sub(rb" \g<0>", raw.lower())
 
 
 class _DistinctWords:
-    """The distinct words of a chunk in the order of their hashes, dealt to parts of equal ranges of hashes."""
+    """The distinct words of a chunk in the order of their hashes, dealt to parts of equal ranges of hashes.
+
+    A text that a chunk holds several times is read once; ``turns`` tells which text each row has.
+    """
 
     def __init__(self, texts: pa.Scalar):
-        words = Words(pa.array([_parted(t) for t in texts.values.to_pylist()], pa.binary()))
-        self.ends = words.ends
-        hashes, first, self.places = np.unique(words.hashes, return_index=True, return_inverse=True)
-        data = words.data.tobytes()
-        self.words = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.stops[first].tolist())]
-        self.cuts = np.searchsorted(hashes >> np.uint64(60), np.arange(PARTS + 1))
+        rows = texts.values.dictionary_encode()
+        self.turns = rows.indices
+        self._words = Words(pa.array([_parted(t) for t in rows.dictionary.to_pylist()], pa.binary()))
+        self.ends = self._words.ends
+        coded = pa.array(self._words.hashes).dictionary_encode()
+        found, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        self._order = np.argsort(found)
+        self._codes, rank = codes, np.empty(len(found), np.int64)
+        rank[self._order] = np.arange(len(found))
+        self.places = rank[codes]
+        self.cuts = np.searchsorted(found[self._order] >> np.uint64(60), np.arange(PARTS + 1))
+
+    def words(self) -> list[bytes]:
+        # Codes count up from 0, so a word first stands where they reach a new height.
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(self._codes), prepend=-1))[self._order]
+        data = self._words.data.tobytes()
+        return [data[a:b] for a, b in zip(self._words.starts[first].tolist(), self._words.stops[first].tolist())]
 
 
 def read_tokenizer(path: str) -> str:
@@ -84,9 +98,10 @@ def encode(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str
 
     def ask(chunk: pa.Scalar, texts: pa.Scalar) -> Iterator[pa.RecordBatch]:
         own = _DistinctWords(texts)
+        words = own.words()
         yield pa.record_batch({
             "chunk": pa.array([chunk.as_py()] * PARTS, pa.int64()), "part": pa.array(range(PARTS), pa.int32()),
-            "words": pa.array([b" ".join(own.words[a:b]) for a, b in zip(own.cuts[:-1], own.cuts[1:])], pa.binary())})
+            "words": pa.array([b" ".join(words[a:b]) for a, b in zip(own.cuts[:-1], own.cuts[1:])], pa.binary())})
 
     def encode_words(table: pa.Table) -> pa.Table:
         """Ids of each chunk's words, of which each different one is encoded once."""
@@ -110,11 +125,9 @@ def encode(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str
         counts = np.frombuffer(b"".join(row["counts"] for row in rows), np.uint32).astype(np.int64)
         ids = np.frombuffer(b"".join(row["ids"] for row in rows), narrow).astype(np.int32)
         ids, stops = _joined_ids(ids, counts, own.places, own.ends)
-        for at in range(0, len(keys), ROWS):
-            part = stops[at:at + ROWS + 1]
-            yield pa.record_batch({
-                "id": keys.values[at:at + ROWS],
-                "ids": pa.ListArray.from_arrays((part - part[0]).astype(np.int32), ids[part[0]:part[-1]])})
+        lists = pa.ListArray.from_arrays(stops.astype(np.int32), ids)
+        for at in range(0, len(own.turns), ROWS):
+            yield pa.record_batch({"id": keys.values[at:at + ROWS], "ids": lists.take(own.turns[at:at + ROWS])})
 
     coded = (per_chunk(chunks.select("chunk", "texts"), ask, "chunk long, part int, words binary")
              .groupBy(F.pmod(F.xxhash64("chunk"), F.lit(regions)).alias("region"), "part")

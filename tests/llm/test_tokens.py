@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -14,7 +15,7 @@ from ledgerloom.llm import word_model
 from ledgerloom.llm.personal_data import find_personal_data, spans
 from ledgerloom.llm.queries import tokenizer_path
 from ledgerloom.llm.similar_vectors import nearest, whole_numbers
-from ledgerloom.llm.subwords import decode, encode, read_tokenizer
+from ledgerloom.llm.subwords import _DistinctWords, decode, encode, read_tokenizer
 
 
 def test_token_ids_equal_the_library(documents, odd_documents):
@@ -156,3 +157,10 @@ def test_pipeline_tells_rows_without_an_own_id_apart(spark, documents, odd_dir):
     assert [r.doc_id for r in kept.collect() if r.text == texts[1]] == [3]
     mixed = Counter(r.text for r in corpus_pipeline.mix_by_weight(spark, documents(rows), odd_dir).collect())
     assert sum(mixed.values()) == 45 and max(mixed.values()) == 2
+
+
+def test_a_text_that_a_chunk_holds_twice_is_read_once():
+    texts = ["one two", "one two", "two three", "one two"]
+    own = _DistinctWords(pa.scalar(texts, pa.list_(pa.string())))
+    assert own.turns.to_pylist() == [0, 0, 1, 0] and own.ends.tolist() == [2, 4]
+    assert [own.words()[i] for i in own.places] == [b"one", b"two", b"two", b"three"]
