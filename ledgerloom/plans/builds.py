@@ -34,7 +34,7 @@ from ledgerloom.operators import dedup, enrich, merge, quality, reports
 from ledgerloom.plans import changes, cleaning
 from ledgerloom.plans.audit import run_log_path
 from ledgerloom.plans.sales import PRODUCT_COLUMNS, STORE_COLUMNS, enrich_orders
-from ledgerloom.session import new_work_dir, pin_utc, run_clock
+from ledgerloom.session import new_work_dir, pin_settings, run_clock
 from ledgerloom.sources import versions
 from ledgerloom.sources.tables import append_table, read_table, table_exists, write_table
 
@@ -69,7 +69,7 @@ def batch_medallion_build(spark: SparkSession, tables_dir: str, out_dir: str | N
 
     Every table is replaced on a rerun, never appended.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     require_sources(spark, tables_dir, MEDALLION_SOURCES)
     out = out_dir or new_work_dir(spark, "batch_medallion_build")
     bronze = _write_and_read(spark, read_table(spark, tables_dir, "raw_orders"), f"{out}/bronze/orders")
@@ -112,7 +112,7 @@ def declarative_orders_build(spark: SparkSession, tables_dir: str, out_dir: str
     quality gate runs over the clean table only once every table is written,
     and its result is kept in ``_run/quality_gate``.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     require_sources(spark, tables_dir, MEDALLION_SOURCES)
     out = out_dir or new_work_dir(spark, "declarative_orders_build")
     path = {name: f"{out}/{name}" for name in DECLARATIVE_TABLES}
@@ -306,7 +306,7 @@ def sql_track_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     Rerunning on the same ``out_dir`` after more rows land takes in only the
     source files that are new or have more rows than in the previous run.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     require_sources(spark, tables_dir, ["raw_orders", "stores", "products", "customers"])
     track = SqlTrack(spark, out_dir or new_work_dir(spark, "sql_track_refresh"))
     return track.run(read_table(spark, tables_dir, "raw_orders"), *_dimensions(spark, tables_dir))
@@ -330,7 +330,7 @@ def capstone_reports(spark: SparkSession, tables_dir: str, out_dir: str | None =
     The counts are taken from the tables as written (one small aggregate
     each), so the log states what the run actually produced.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     require_sources(spark, tables_dir, ["raw_orders", "stores", "products", "customers"])
     out = out_dir or new_work_dir(spark, "capstone_reports")
     run_ts = run_clock()

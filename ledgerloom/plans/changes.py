@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import enrich, merge, reports
 from ledgerloom.plans import cleaning
 from ledgerloom.plans.sales import STORE_COLUMNS
-from ledgerloom.session import as_utc, new_work_dir, pin_utc, run_clock
+from ledgerloom.session import as_utc, new_work_dir, pin_settings, run_clock
 from ledgerloom.sources import versions
 from ledgerloom.sources.tables import ORDER_COLUMNS, RAW_ORDER_COLUMNS, read_table, write_table
 
@@ -58,7 +58,7 @@ def _commit_and_read(spark: SparkSession, df: DataFrame, name: str, out_dir: str
 
 def merge_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the change feed's winning inserts: matches take all eight order columns."""
-    pin_utc(spark)
+    pin_settings(spark)
     tracked = read_table(spark, tables_dir, "orders_tracked")
     changes = read_table(spark, tables_dir, "order_changes")
     merged = apply_changes(tracked, changes, run_clock(), update_columns=ORDER_COLUMNS[1:], replays_once=False)
@@ -67,7 +67,7 @@ def merge_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def merge_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the change feed: inserts only, four value columns updated, deletes ignored."""
-    pin_utc(spark)
+    pin_settings(spark)
     tracked = read_table(spark, tables_dir, "orders_tracked")
     changes = read_table(spark, tables_dir, "order_changes")
     merged = apply_changes(tracked, changes, run_clock(), update_columns=CHANGE_UPDATE_COLUMNS)
@@ -82,7 +82,7 @@ def pending(changes: DataFrame, consumed_through: _dt.datetime) -> DataFrame:
 
 def pending_changes(spark: SparkSession, tables_dir: str, consumed_through: _dt.datetime) -> DataFrame:
     """Whether order changes are waiting after ``consumed_through``, and how many."""
-    pin_utc(spark)
+    pin_settings(spark)
     return pending(read_table(spark, tables_dir, "order_changes"), consumed_through)
 
 
@@ -93,7 +93,7 @@ def merge_pending(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
     run that dies consumes nothing and no change is merged twice.  With nothing
     waiting, a run only reads the feed.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     done = versions.published(spark, out_dir)
     place = F.struct(F.unix_micros(F.col("changed_at").cast("timestamp")).alias("at"), F.col("change_id").alias("id"))
     waiting = read_table(spark, tables_dir, "order_changes")
@@ -120,7 +120,7 @@ def landed_since(raw: DataFrame, cutoff: _dt.datetime) -> DataFrame:
 
 def change_capture(spark: SparkSession, tables_dir: str, cutoff: _dt.datetime) -> DataFrame:
     """Changes of the latest-version clean table between the cutoff and now."""
-    pin_utc(spark)
+    pin_settings(spark)
     raw = read_table(spark, tables_dir, "raw_orders")
     before = cleaning.clean_latest(landed_before(raw, cutoff))
     after = cleaning.clean_latest(raw)
@@ -130,7 +130,7 @@ def change_capture(spark: SparkSession, tables_dir: str, cutoff: _dt.datetime) -
 def correction_upsert(spark: SparkSession, tables_dir: str, cutoff: _dt.datetime,
                       out_dir: str | None = None) -> DataFrame:
     """Upsert rows landed since ``cutoff`` (newest per order id) into the earlier rows."""
-    pin_utc(spark)
+    pin_settings(spark)
     raw = read_table(spark, tables_dir, "raw_orders")
     target = landed_before(raw, cutoff)
     batch = cleaning.newest_per_order(landed_since(raw, cutoff))
@@ -164,7 +164,7 @@ def refresh_state(old_state: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def refresh_clean_table(spark: SparkSession, tables_dir: str, cutoff: _dt.datetime) -> DataFrame:
     """The clean table of rows before ``cutoff``, refreshed with the rows landed since."""
-    pin_utc(spark)
+    pin_settings(spark)
     raw = read_table(spark, tables_dir, "raw_orders")
     before = f"{new_work_dir(spark, 'refresh_clean_table')}/before"
     old_state = spark.read.parquet(write_table(latest_rows(landed_before(raw, cutoff)), before))
@@ -177,7 +177,7 @@ def refresh_report_table(spark: SparkSession, tables_dir: str, cutoff: _dt.datet
     The states before and after are written once and read back, since every
     step of the refresh needs them.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     work = new_work_dir(spark, "refresh_report_table")
     raw = read_table(spark, tables_dir, "raw_orders")
     stores = read_table(spark, tables_dir, "stores")

@@ -15,7 +15,7 @@ from ledgerloom.functions.columns import revenue_sum
 from ledgerloom.functions.json_paths import array_at, int_field, money_field, text_field
 from ledgerloom.functions.timestamps import parse_ts
 from ledgerloom.operators import enrich
-from ledgerloom.session import new_work_dir, pin_utc
+from ledgerloom.session import new_work_dir, pin_settings
 from ledgerloom.sources import documents as docs
 from ledgerloom.sources.tables import RAW_ORDER_COLUMNS, read_table, write_table
 
@@ -24,7 +24,7 @@ EVENT_TIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss'Z'", "yyyy-MM-dd HH:mm:ss")
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pin_utc(spark)
+    pin_settings(spark)
     return read_table(spark, tables_dir, "order_event_files")
 
 

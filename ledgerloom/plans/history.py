@@ -18,7 +18,7 @@ from ledgerloom.operators import enrich, reports
 from ledgerloom.operators.dedup import latest_first_order
 from ledgerloom.plans import cleaning, sales
 from ledgerloom.plans.source_loads import REFERENCE_SOURCES, SourceLoads
-from ledgerloom.session import new_work_dir, pin_utc
+from ledgerloom.session import new_work_dir, pin_settings
 from ledgerloom.sources import versions
 from ledgerloom.sources.tables import read_table, with_defaults
 
@@ -51,7 +51,7 @@ def refresh_histories(spark: SparkSession, tables_dir: str, landing_root: str, o
     Histories are published together, after all are written.  A run without new
     exports writes nothing.  An export that lands late takes its place by its day.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     loads, root = SourceLoads(spark, landing_root, f"{out_dir}/loads", REFERENCE_SOURCES), f"{out_dir}/history"
     loads.run()
     covered, last = versions.published(spark, root), loads.last()
@@ -108,7 +108,7 @@ def monthly_close_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     the close.  Only the versions that replace another are followed, so the work
     grows with the rows and not with rows times closes.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     raw = read_table(spark, tables_dir, "raw_orders")
     close = F.add_months(F.trunc("landed_at", "month"), 1)
     usable = raw.filter(F.col("order_id").isNotNull() & cleaning.positive_quantity() & F.col("product_id").isNotNull())

@@ -15,7 +15,7 @@ from ledgerloom.functions.columns import REVENUE_TYPE, line_revenue
 from ledgerloom.operators import merge, reports
 from ledgerloom.plans.builds import CleanTrack, SqlTrack
 from ledgerloom.plans.source_loads import ORDERS, REFERENCE_SOURCES, SourceLoads
-from ledgerloom.session import new_work_dir, pin_utc
+from ledgerloom.session import new_work_dir, pin_settings
 from ledgerloom.sources import versions
 from ledgerloom.sources.tables import RAW_ORDERS_SCHEMA, read_table, with_defaults
 
@@ -40,7 +40,7 @@ def reference_change_refresh(spark: SparkSession, tables_dir: str, landing_root:
     ``dimensions``, and the report groups that changed rows touch are computed
     again, whether or not an order landed.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     out = out_dir or new_work_dir(spark, "reference_change_refresh")
     track, loads = SqlTrack(spark, f"{out}/track"), SourceLoads(spark, landing_root, f"{out}/loads", REFERENCE_SOURCES)
     raw = read_table(spark, tables_dir, "raw_orders")
@@ -88,7 +88,7 @@ def backfill_restatement(spark: SparkSession, tables_dir: str, landing_root: str
     refreshed for the order ids of new files.  A run without a new file returns
     the comparison of the run before.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     out = out_dir or new_work_dir(spark, "backfill_restatement")
     track, loads = CleanTrack(spark, f"{out}/clean_orders"), SourceLoads(spark, landing_root, f"{out}/raw_orders", [ORDERS])
     raw = read_table(spark, tables_dir, "raw_orders").select(*RAW_ORDERS_SCHEMA.names)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.session import new_work_dir, pin_utc, run_clock
+from ledgerloom.session import new_work_dir, pin_settings, run_clock
 from ledgerloom.sources import documents, landing, manifest, versions
 from ledgerloom.sources.tables import MONEY, with_defaults
 
@@ -127,7 +127,7 @@ class SourceLoads:
 
     def run(self) -> int:
         """Load every file not loaded before; return the number of the load, or -1 if there was none."""
-        pin_utc(self.spark)
+        pin_settings(self.spark)
         listed = manifest.list_files(self.spark, self.landing_root).withColumn("tbl", self._source_of(F.col("path")))
         done = self.files().select("tbl", F.col("file_name").alias("path"))
         # Only names of new files reach Python.

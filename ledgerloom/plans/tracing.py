@@ -15,7 +15,7 @@ from ledgerloom.functions.json_paths import array_at, int_field, money_field, te
 from ledgerloom.functions.timestamps import order_date
 from ledgerloom.operators import enrich
 from ledgerloom.plans import changes, events, sales
-from ledgerloom.session import new_work_dir, pin_utc, run_clock
+from ledgerloom.session import new_work_dir, pin_settings, run_clock
 from ledgerloom.sources import documents, versions
 from ledgerloom.sources.tables import ORDER_COLUMNS, read_table, write_table
 
@@ -26,7 +26,7 @@ def report_lineage(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     The files' revenue is added up and compared with the three reports; a
     difference fails the run.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     day = F.date_format(order_date("order_ts_parsed"), "yyyy-MM-dd")
     keys = {"daily_sales": day, "product_sales": F.col("product_id"), "customer_sales": F.col("customer_id")}
     figures = F.explode(F.array(*[F.struct(F.lit(name).alias("report"), key.alias("report_key")) for name, key in keys.items()]))
@@ -56,7 +56,7 @@ def order_feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     The newest document of an order counts.  ``order_state`` is ``clean``,
     ``rejected`` (landed, but not clean) or ``missing``.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     payload = F.col("payload")
     amounts = F.filter(
         F.transform(array_at(payload, "line_items"), lambda item: line_revenue(

@@ -15,7 +15,7 @@ from ledgerloom.functions.timestamps import parse_order_time, parse_ts
 from ledgerloom.operators import enrich
 from ledgerloom.plans import events, sales
 from ledgerloom.plans.cleaning import UNKNOWN_CUSTOMER
-from ledgerloom.session import pin_utc
+from ledgerloom.session import pin_settings
 from ledgerloom.sources.tables import read_table
 
 
@@ -71,7 +71,7 @@ def late_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     The 95th percentile is exact: counts per hour of lag find the hour that
     holds it, and only the seconds of that hour are ranked.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     lag = F.unix_seconds(F.col("landed_at").cast("timestamp")) - F.unix_seconds(parse_order_time("updated_ts"))
     rows = read_table(spark, tables_dir, "raw_orders").select("source_file", "landed_at", lag.alias("lag"))
     files = rows.groupBy("source_file").agg(

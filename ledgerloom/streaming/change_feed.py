@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.operators import merge
 from ledgerloom.plans.changes import CHANGE_UPDATE_COLUMNS, TRACKED_COLUMNS, insert_changes
-from ledgerloom.session import new_work_dir, pin_utc, run_clock
+from ledgerloom.session import new_work_dir, pin_settings, run_clock
 from ledgerloom.sources import versions
 from ledgerloom.sources.paths import exists
 from ledgerloom.sources.tables import MONEY, ORDER_COLUMNS, read_table, table_stream_path
@@ -149,7 +149,7 @@ def change_feed_sync(spark: SparkSession, tables_dir: str, feed_root: str | None
     run on an ``out_dir`` seeds the table from ``orders_tracked``; later runs
     on it consume only change files landed since.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     feed_root = feed_root or table_stream_path(spark, tables_dir, "order_changes")
     sync = ChangeFeedSync(spark, feed_root, out_dir or new_work_dir(spark, "change_feed_sync"))
     sync.seed(read_table(spark, tables_dir, "orders_tracked"))

@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.operators import quality
 from ledgerloom.plans import cleaning
-from ledgerloom.session import new_work_dir, pin_utc
+from ledgerloom.session import new_work_dir, pin_settings
 from ledgerloom.sources import versions
 from ledgerloom.sources.paths import exists as _exists
 from ledgerloom.sources.tables import RAW_ORDER_COLUMNS, RAW_ORDERS_SCHEMA
@@ -159,7 +159,7 @@ def incremental_file_quarantine(spark: SparkSession, landing_root: str, out_dir:
 
     A rerun on the same ``out_dir`` appends only files landed since.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     job = FileQuarantine(spark, landing_root, out_dir or new_work_dir(spark, "incremental_file_quarantine"),
                          evolve=evolve)
     return job.run()
