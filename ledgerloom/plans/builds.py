@@ -118,8 +118,8 @@ def declarative_orders_build(spark: SparkSession, tables_dir: str, out_dir: str
     path = {name: f"{out}/{name}" for name in DECLARATIVE_TABLES}
 
     bronze = _write_and_read(spark, read_table(spark, tables_dir, "raw_orders"), path["bronze_orders"])
-    clean, metrics = cleaning.clean_expect(bronze)
-    clean = _write_and_read(spark, clean, path["silver_orders_clean"])
+    metrics = quality.write_expected(cleaning.newest_to_expect(bronze), cleaning.expectations(), path["silver_orders_clean"])
+    clean = spark.read.parquet(path["silver_orders_clean"])
     write_table(metrics, f"{out}/_run/expectation_metrics")
     with_products = enrich.enrich(clean, read_table(spark, tables_dir, "products"), "product_id", PRODUCT_COLUMNS)
     enriched = enrich.enrich(with_products, read_table(spark, tables_dir, "customers"), "customer_id",

@@ -55,6 +55,19 @@ def test_declarative_build_keeps_expectation_counts_and_gate(spark, odd_dir, scr
     assert gate.count() > 0
 
 
+def test_declarative_build_finds_the_newest_rows_once(spark, odd_dir, scratch_dir, monkeypatch):
+    plans, write = [], builds.write_table
+
+    def observed(df, path):
+        plans.append(df._jdf.queryExecution().analyzed().toString())
+        return write(df, path)
+
+    monkeypatch.setattr(builds, "write_table", observed)
+    builds.declarative_orders_build(spark, odd_dir, out_dir=f"{scratch_dir}/build")
+    # The clean table is written along with its counts; no other table needs the ranked rows again.
+    assert plans and not [p for p in plans if "row_number" in p]
+
+
 def _landed_before(raw, cutoff):
     return raw.filter(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz"))
 
