@@ -103,3 +103,12 @@ def test_run_after_every_file_equals_a_full_recheck(spark, scratch_dir):
         assert bag(clean.collect()) == bag(want_clean(spark, raw).collect())
         tagged = cleaning.tag_rejection_reasons(raw)
         assert bag(job.quarantine().collect()) == bag(tagged.filter(F.col("rejection_reasons") != "").collect())
+
+
+def test_order_tables_are_stored_with_zstd(spark, scratch_dir):
+    root = f"{scratch_dir}/landing"
+    land(spark, root, 0, FILES[0])
+    FileQuarantine(spark, root, f"{scratch_dir}/job").run()
+    for table in ("bronze/data/batch=0", "tagged/v=0", "clean/v=0"):
+        files = [f for _, _, names in os.walk(f"{scratch_dir}/job/{table}") for f in names if f.endswith(".parquet")]
+        assert files and all(".zstd." in f for f in files)
