@@ -218,39 +218,56 @@ def _with_pivot(members: DataFrame, percent: int) -> DataFrame:
 def _sharing_edits(around: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
     """Pairs around one pivot that may still be linked, without comparing all members.
 
-    Write dX for the shingles in which a set X differs from the pivot P.  X and
-    Y differ exactly where dX and dY do.  They are linked when they differ in at most
-    q (|X| + |Y|) shingles, q = (100 - percent) / (100 + percent).  If X is not
-    linked with P, then |dX| > q (|X| + |P|), so a link of X and Y takes more than
-    (|dY| + q (|P| - |Y|)) / 2 common members of dX and dY.  Two sets with
-    that many in common share one among the first of each in any fixed order.
-    Shingles that P lacks come first, for few members share them.  So copies
-    with edits of their own never meet, and no link is lost.
+    The centre C of a pivot holds the shingles of more than half of its members.
+    Write dX for the shingles in which a set X differs from C.  X and Y differ
+    exactly where dX and dY do.  They are linked when they differ in at most
+    q (|X| + |Y|) shingles, q = (100 - percent) / (100 + percent).  With the excess
+    eX = |dX| - q |X|, a link takes at least (eX + eY) / 2 common members of dX and dY.
+
+    Where eX + eY <= 0, X and Y are linked, and both are linked with the member
+    of least excess: one pair for each member covers all of these.  Other linked
+    pairs share one among the first of each of dX and dY in any fixed order.
+    Those that few members share come first.  So copies with edits of their own
+    hardly meet, and no link is lost.
     """
     whole, rest = 100 + percent, 100 - percent
-    main = labels.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
-    placed = (around.select("pivot", "pivot_n", "id", "n").distinct().join(labels, "id").join(main, "pivot")
-              .withColumn("far", F.col("component") != F.col("main")).drop("main"))
-    split = (placed.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low != high").select("pivot"))
-    of_pivot = sets.select(F.col("id").alias("pivot"), F.col("items").alias("pivot_items"))
-    edits = F.concat(F.sort_array(F.array_except("items", "pivot_items")), F.sort_array(F.array_except("pivot_items", "items")))
-    first = F.least(F.col("d"), F.floor(F.col("n") * rest / percent) + 1)
-    first_if_other_far = F.col("d") - F.floor((whole * F.col("d") + rest * (F.col("pivot_n") - F.col("n"))) / (2 * whole))
-    marks = stage.keep(
-        placed.join(split, "pivot").join(sets, "id").join(of_pivot, "pivot")
-        .select("pivot", "pivot_n", "id", "n", "component", "far", edits.alias("edits"))
-        .withColumn("d", F.size("edits"))
-        .withColumn("others", F.least(first, first_if_other_far))
-        .withColumn("edits", F.slice("edits", F.lit(1), F.when(F.col("far"), first).otherwise(F.col("others")).cast("int")))
-        .select("pivot", "id", "n", "component", "far", "d", "others", F.posexplode("edits").alias("at", "edit")), "edits")
-    x, y = marks.filter("far").alias("x"), marks.filter("at < others").alias("y")
+    placed = around.select("pivot", "id", "n").distinct().join(labels, "id")
+    split = (placed.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count(F.lit(1)).alias("members"))
+             .filter("low != high").select("pivot", "members"))
+    members = placed.join(split, "pivot").join(sets, "id")
+    # At most half of the members share an edit.  The more do, the later it comes.
+    holders, all_members = F.col("holders"), F.col("members")
+    sharers = F.least(holders, all_members - holders)
+    tiers = [(sharers * 2 * part > all_members) & (sharers * part <= all_members) for part in (8, 4, 2)]
+    centres = (members.select("pivot", "members", F.explode("items").alias("item"))
+               .groupBy("pivot", "item").agg(F.count(F.lit(1)).alias("holders"), F.max("members").alias("members"))
+               .groupBy("pivot").agg(F.collect_list(F.when(2 * holders > all_members, F.col("item"))).alias("centre"),
+                                     *[F.collect_list(F.when(tier, F.col("item"))).alias(f"tier{i}") for i, tier in enumerate(tiers)]))
+    edits = F.concat(F.array_except("items", "centre"), F.array_except("centre", "items"))
+    shared = [F.sort_array(F.array_intersect("edits", f"tier{i}")) for i in range(len(tiers))]
+    rare = F.sort_array(F.array_except("edits", F.concat(*[f"tier{i}" for i in range(len(tiers))])))
+    # A pair is found from the side of larger excess, which may need more of its edits.
+    first = F.floor(F.col("n") * rest / F.when(F.col("excess") > 0, percent).otherwise(whole)) + 1
+    edited = stage.keep(
+        members.join(centres, "pivot").withColumn("edits", edits)
+        .select("pivot", "id", "n", "component", F.concat(rare, *shared).alias("edits"))
+        .withColumn("d", F.size("edits")).withColumn("excess", whole * F.col("d") - rest * F.col("n"))
+        .withColumn("edits", F.slice("edits", F.lit(1), first.cast("int"))), "edits")
+
+    nearest = edited.groupBy("pivot").agg(F.min(F.struct("excess", "id", "component")).alias("y"))
+    linked = (edited.alias("x").join(nearest, "pivot")
+              .filter((F.col("x.excess") + F.col("y.excess") <= 0) & (F.col("x.component") != F.col("y.component")))
+              .select(*_pair("x", "y")))
+    marks = edited.select("pivot", "id", "n", "component", "d", "excess", F.posexplode("edits").alias("at", "edit"))
+    x, y = marks.filter("excess > 0").alias("x"), marks.filter(F.col("at") <= F.floor(F.col("n") * rest / whole)).alias("y")
     most_common = F.least(F.col("x.d") - F.col("x.at"), F.col("y.d") - F.col("y.at"))
-    enough = 2 * whole * most_common >= whole * (F.col("x.d") + F.col("y.d")) - rest * (F.col("x.n") + F.col("y.n"))
-    return stage.keep(
-        x.join(y, (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.edit") == F.col("y.edit"))
-               & (F.col("x.component") != F.col("y.component")) & _sizes_fit("x", "y", percent) & enough)
-        .select(*_pair("x", "y")).distinct(), "pairs")
+    sharing = x.join(
+        y, (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.edit") == F.col("y.edit"))
+        & (F.col("x.component") != F.col("y.component")) & _sizes_fit("x", "y", percent)
+        & (F.struct("x.excess", "x.id") > F.struct("y.excess", "y.id"))
+        & (2 * whole * most_common >= F.col("x.excess") + F.col("y.excess")))
+    return stage.keep(linked.union(sharing.select(*_pair("x", "y"))).distinct(), "pairs")
 
 
 def _merged(labels: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.fingerprints import as_hex, distance, find_within, fingerprint, likeness
 from ledgerloom.llm.language import grams, identify_languages, learn_languages
 from ledgerloom.llm.mixing import mix_sources, schedule
-from ledgerloom.llm.near_duplicates import near_duplicates
+from ledgerloom.llm.near_duplicates import _sharing_edits, near_duplicates
 from ledgerloom.llm.repeated_lines import remove_spread_lines
+from ledgerloom.llm.staging import Stage
 from ledgerloom.llm.toxicity import fold, learn_lexicon, score_toxicity
 
 
@@ -79,6 +80,20 @@ def test_far_members_of_a_large_group_keep_their_links(documents):
     assert {r.doc_id: r.component_id for r in got} == want
 
 
+def test_copies_with_edits_of_their_own_are_hardly_compared(spark):
+    """The pivot is an edited copy too, so all others differ from it in the same places."""
+    rng = random.Random(3)
+    sets = {i: sorted({*range(100)} - {*rng.sample(range(100), 12)}) + [1000 * i + k for k in range(15)] for i in range(1, 62)}
+    sets[62] = sets[61][:-2] + [62_000]
+    around = spark.createDataFrame([(1, len(sets[1]), i, len(s)) for i, s in sets.items() if i > 1],
+                                   "pivot long, pivot_n long, id long, n long")
+    labels = spark.createDataFrame([(i, i) for i in sets], "id long, component long")
+    items = spark.createDataFrame([*sets.items()], "id long, items array<long>")
+    pairs = {(r.a, r.b) for r in _sharing_edits(around, labels, items, 80, Stage(spark, "sharing-edits")).collect()}
+    assert (61, 62) in pairs
+    assert len(pairs) < len(sets)
+
+
 def test_near_duplicates_on_odd_rows(odd_documents):
     got = near_duplicates(odd_documents).collect()
     assert len(got) == 10
