@@ -192,20 +192,25 @@ class CleanTrack:
     def _refreshed(self, raw: DataFrame) -> dict[str, int]:
         """Versions of the tables written for new or changed source files; none if there are no such files."""
         row = F.pmod(F.xxhash64(*raw.columns), F.lit(1 << 32))
-        files = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), F.sum(row).alias("hashes"))
-        known, old_state, new_raw = self.read("files"), self.read("state"), raw
-        if known is not None:
-            new = merge.touching(files, known, files.columns, "left_anti")
-            if new.isEmpty():
-                return {}
-            new_raw = merge.touching(raw, new, ["source_file"], "left_semi")
-        done: dict[str, int] = {}
-        done["changed"], _ = self._write("changed", new_raw.select("order_id").filter("order_id is not null").distinct())
-        state = changes.latest_rows(new_raw) if old_state is None else changes.refresh_state(old_state, new_raw)
-        done["state"], state = self._write("state", state)
-        done["clean"], _ = self._write("clean", changes.as_clean_table(state))
-        done["files"], _ = self._write("files", files)
-        return done
+        # Kept, so that the rows are hashed once.
+        files = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), F.sum(row).alias("hashes")).persist()
+        try:
+            known, old_state, new_raw = self.read("files"), self.read("state"), raw
+            done: dict[str, int] = {}
+            if known is not None:
+                new = merge.touching(files, known, files.columns, "left_anti")
+                if new.isEmpty():
+                    return {}
+                # Few of all rows are new; written apart, they are looked for once.
+                _, new_raw = self._write("landed", merge.touching(raw, new, ["source_file"], "left_semi"))
+                done["changed"], _ = self._write("changed", new_raw.select("order_id").filter("order_id is not null").distinct())
+            state = changes.latest_rows(new_raw) if old_state is None else changes.refresh_state(old_state, new_raw)
+            done["state"], state = self._write("state", state)
+            done["clean"], _ = self._write("clean", changes.as_clean_table(state))
+            done["files"], _ = self._write("files", files)
+            return done
+        finally:
+            files.unpersist()
 
     def refresh(self, raw: DataFrame) -> DataFrame:
         """Take in what landed since the last run; return the clean table."""

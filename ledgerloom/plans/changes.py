@@ -140,10 +140,13 @@ def correction_upsert(spark: SparkSession, tables_dir: str, cutoff: _dt.datetime
 
 
 #: Clean-table rows carry every raw column so later refreshes can break ties.
+def _usable(raw: DataFrame) -> DataFrame:
+    return raw.filter(F.col("order_id").isNotNull() & (F.col("quantity") > 0) & F.col("product_id").isNotNull())
+
+
 def latest_rows(raw: DataFrame) -> DataFrame:
     """Newest filtered row per order id with all raw columns (the refresh state)."""
-    kept = raw.filter(F.col("order_id").isNotNull() & (F.col("quantity") > 0) & F.col("product_id").isNotNull())
-    return cleaning.newest_per_order(kept)
+    return cleaning.newest_per_order(_usable(raw))
 
 
 def as_clean_table(state: DataFrame) -> DataFrame:
@@ -159,6 +162,8 @@ def refresh_state(old_state: DataFrame, new_rows: DataFrame) -> DataFrame:
     ids in ``new_rows`` are read back and recomputed.
     """
     keys = new_rows.select("order_id")
+    # All rows of the state are usable.  Said here, so that those to keep and those to renew come from one shuffle.
+    old_state = _usable(old_state)
     return merge.refresh_keys(old_state, old_state.unionByName(new_rows), keys, latest_rows, "order_id")
 
 

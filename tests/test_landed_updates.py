@@ -87,3 +87,21 @@ def test_a_backfill_is_appended_once(spark, scratch_dir):
     assert versions.committed_versions(spark, f"{out}/clean_orders/clean") == clean
     land(root, "landing/b.csv", header + line.format("O3", "2026-01-02 10:00:00", 1, ""))
     assert run() == {2: (1, 2, 10, 12.5), None: (1, 1, 0, 0)}
+
+
+def test_a_refresh_looks_for_new_rows_once(spark, scratch_dir, monkeypatch):
+    rows = [(f"O{i}", "2026-01-01 10:00:00", "C1", "P1", "S1", 1, None, "2026-01-01 10:00:00", None, f"f{i}", dt.datetime(2026, 1, 5))
+            for i in range(3)]
+    raw, plans, commit = spark.createDataFrame(rows, RAW_ORDERS_SCHEMA), {}, versions.commit_new_version
+
+    def observed(session, table, df, **more):
+        plans[os.path.basename(table)] = df._jdf.queryExecution().analyzed().toString()
+        return commit(session, table, df, **more)
+
+    track = builds.CleanTrack(spark, f"{scratch_dir}/track")
+    track.refresh(raw.filter("source_file != 'f2'"))
+    monkeypatch.setattr(versions, "commit_new_version", observed)
+    assert track.refresh(raw).count() == 3
+    # Files are told apart by row hashes; the tables of new rows don't compute them again.
+    assert "xxhash64" in plans["files"]
+    assert not [name for name in ("changed", "state", "clean") if "xxhash64" in plans[name]]
