@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -160,3 +161,11 @@ def test_rows_without_a_key_are_spread(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_only_counts_of_repeated_keys_are_joined(spark):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), ("",), (None,), (None,)], "order_id string")
+    counted = with_key_count(rows, "order_id", "n")
+    assert Counter(map(tuple, counted.collect())) == {("a", 2): 2, ("b", 1): 1, ("", 1): 1, (None, None): 2}
+    joined = counted._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1]
+    assert re.search(r"Filter .*n#\d+L > 1\b", joined)
