reference_change_refresh: look for touched report groups once

Symptom: After new exports the refresh looked through all clean orders up to five times for each report, and read all raw orders again though none had landed.
Evidence: On 3,646,468 raw orders the run read 73,506,041 rows, shuffled 438 MB and took 1991 CPU seconds a GB.
Fix: The groups that changed orders or dimension rows touch are found in one pass, from distinct days and ids, and written apart. Raw orders that the same run has just taken in are not checked again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1844 -> 1460 s, shuffle 4.29 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 5.10 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 306 -> 508 MB; at 6 GB of input CPU 8246 -> 6226 s, shuffle 40.43 -> 31.31 GB, spill 0.31 -> 0.49 GB, read 43.98 -> 32.40 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 942 -> 958 MB; with hot keys, at 1 GB of input CPU 1753 -> 1446 s, shuffle 4.27 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 5.06 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 306 -> 508 MB.

@@ -256,12 +256,15 @@ class SqlTrack(CleanTrack):
         dimensions = {"stores": stores, "products": products, "customers": customers}
         return {name: report.build(_with_dimension(clean, report, dimensions)) for name, report in TRACK_REPORTS.items()}
 
-    def run(self, raw: DataFrame, stores: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-        """Take in what changed in the raw rows and the dimensions; return the daily report."""
+    def run(self, raw: DataFrame | None, stores: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+        """Take in what changed in the raw rows and the dimensions; return the daily report.
+
+        ``raw`` is None if no row landed since the last run.
+        """
         before = versions.published(self.spark, self.root)
         old_clean = self.read("clean")
         old = {name: self.read(name) for name in TRACK_DIMENSIONS}
-        done = self._refreshed(raw)
+        done = {} if raw is None else self._refreshed(raw)
         clean = self.read("clean", done.get("clean"))
         orders = self.read("changed", done["changed"]) if before and done else None
         given, current, moved = {"stores": stores, "products": products, "customers": customers}, dict(old), {}
@@ -279,14 +282,15 @@ class SqlTrack(CleanTrack):
             elif orders is None and report.dimension not in moved:
                 continue
             else:
-                def touched(rows: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-                    parts = [] if orders is None else [rows.join(orders, "order_id", "left_semi")]
-                    if report.dimension in moved:
-                        parts.append(rows.join(moved[report.dimension], TRACK_DIMENSIONS[report.dimension][0], "left_semi"))
-                    return _with_dimension(functools.reduce(DataFrame.unionByName, parts), report, dimensions)
-
-                built = merge.refresh_groups(self.read(name), touched(old_clean, old), touched(clean, current),
-                                             _with_dimension(clean, report, current), report.build, report.groups)
+                parts = [] if orders is None else [rows.join(orders, "order_id", "left_semi") for rows in (old_clean, clean)]
+                if report.dimension in moved:
+                    # Orders that did not change are the same in both clean tables.
+                    parts.append(clean.join(moved[report.dimension], TRACK_DIMENSIONS[report.dimension][0], "left_semi"))
+                groups = _groups_of(functools.reduce(DataFrame.unionByName, parts), report, old, current)
+                # A few groups; written apart, they are looked for once, and the planner knows their size.
+                _, touched = self._write("touched", groups)
+                built = merge.refresh_groups(self.read(name), touched, touched, _with_dimension(clean, report, current),
+                                             report.build, report.groups)
             done[name], _ = self._write(name, built)
         if done:
             versions.publish(self.spark, self.root, (before or {}) | done)
@@ -300,6 +304,17 @@ def _with_dimension(clean: DataFrame, report: _Report, dimensions: dict[str, Dat
     return reports.with_order_date(clean)
 
 
+def _groups_of(orders: DataFrame, report: _Report, old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """The report's groups that clean orders fall in by the old or the new rows of its dimension."""
+    orders = reports.with_order_date(orders)
+    if report.dimension:
+        key, columns = TRACK_DIMENSIONS[report.dimension]
+        # Many orders share a day and an id, so these are joined instead of the orders.
+        ids = orders.select(*[c for c in orders.columns if c == key or c in report.groups]).distinct()
+        orders = enrich.enrich(ids, old[report.dimension].unionByName(new[report.dimension]), key, columns, unique=False)
+    return orders.select(*report.groups).distinct()
+
+
 def _dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, tables_dir, "stores"), read_table(spark, tables_dir, "products"),
             read_table(spark, tables_dir, "customers"))

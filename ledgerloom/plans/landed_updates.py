@@ -47,6 +47,7 @@ def reference_change_refresh(spark: SparkSession, tables_dir: str, landing_root:
     stored = {name: read_table(spark, tables_dir, name) for name in ("stores", "products", "customers")}
     if track.version("daily_sales") is None:
         track.run(raw, **stored)
+        raw = None  # All of its rows are in the reports now.
     loads.run()
     # The newest committed table covers a load; a run that died before it merges the same exports again.
     merged = f"{out}/dimensions"

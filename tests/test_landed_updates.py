@@ -105,3 +105,22 @@ def test_a_refresh_looks_for_new_rows_once(spark, scratch_dir, monkeypatch):
     # Files are told apart by row hashes; the tables of new rows don't compute them again.
     assert "xxhash64" in plans["files"]
     assert not [name for name in ("changed", "state", "clean") if "xxhash64" in plans[name]]
+
+
+def test_a_changed_dimension_takes_one_look_at_the_orders_of_its_groups(spark, tables, scratch_dir, monkeypatch):
+    raw, plans, commit = tables.pop("raw_orders"), {}, versions.commit_new_version
+
+    def observed(session, table, df, **more):
+        plans[os.path.basename(table)] = df._jdf.queryExecution().optimizedPlan().toString()
+        return commit(session, table, df, **more)
+
+    track, full = builds.SqlTrack(spark, f"{scratch_dir}/track"), builds.SqlTrack(spark, f"{scratch_dir}/full")
+    track.run(raw, **tables)
+    renamed = F.when(F.crc32("customer_id") % 2 == 0, "New segment").otherwise(F.col("segment"))
+    tables["customers"] = tables["customers"].withColumn("segment", renamed)
+    monkeypatch.setattr(versions, "commit_new_version", observed)
+    track.run(None, **tables)
+    assert "daily_sales" not in plans and plans["segment_sales"].count("Relation [order_id#") == 1
+    full.run(raw, **tables)
+    for name in [*builds.TRACK_REPORTS, "clean"]:
+        assert bag(track.read(name)) == bag(full.read(name)), name
