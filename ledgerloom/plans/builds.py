@@ -189,7 +189,7 @@ class CleanTrack:
         version = versions.commit_new_version(self.spark, self._table(name), df, note=name)
         return version, versions.read_version(self.spark, self._table(name), version)
 
-    def _refreshed(self, raw: DataFrame) -> dict[str, int]:
+    def _refreshed(self, raw: DataFrame, added: bool = False) -> dict[str, int]:
         """Versions of the tables written for new or changed source files; none if there are no such files."""
         row = F.pmod(F.xxhash64(*raw.columns), F.lit(1 << 32))
         # Kept, so that the rows are hashed once.
@@ -198,23 +198,30 @@ class CleanTrack:
             known, old_state, new_raw = self.read("files"), self.read("state"), raw
             done: dict[str, int] = {}
             if known is not None:
-                new = merge.touching(files, known, files.columns, "left_anti")
+                new = files if added else merge.touching(files, known, files.columns, "left_anti")
                 if new.isEmpty():
                     return {}
                 # Few of all rows are new; written apart, they are looked for once.
-                _, new_raw = self._write("landed", merge.touching(raw, new, ["source_file"], "left_semi"))
+                _, new_raw = self._write("landed", raw if added else merge.touching(raw, new, ["source_file"], "left_semi"))
                 done["changed"], _ = self._write("changed", new_raw.select("order_id").filter("order_id is not null").distinct())
             state = changes.latest_rows(new_raw) if old_state is None else changes.refresh_state(old_state, new_raw)
             done["state"], state = self._write("state", state)
             done["clean"], _ = self._write("clean", changes.as_clean_table(state))
-            done["files"], _ = self._write("files", files)
+            if added and known is not None:
+                both = known.unionByName(files).groupBy("source_file")
+                done["files"], _ = self._write("files", both.agg(F.sum("rows").alias("rows"), F.sum("hashes").alias("hashes")))
+            else:
+                done["files"], _ = self._write("files", files)
             return done
         finally:
             files.unpersist()
 
-    def refresh(self, raw: DataFrame) -> DataFrame:
-        """Take in what landed since the last run; return the clean table."""
-        if done := self._refreshed(raw):
+    def refresh(self, raw: DataFrame, added: bool = False) -> DataFrame:
+        """Take in what landed since the last run; return the clean table.
+
+        ``raw`` holds all raw rows or, with ``added``, only rows to add to those taken in so far.
+        """
+        if done := self._refreshed(raw, added):
             versions.publish(self.spark, self.root, done)
         return self.read("clean")
 

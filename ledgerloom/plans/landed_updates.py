@@ -94,7 +94,8 @@ def backfill_restatement(spark: SparkSession, tables_dir: str, landing_root: str
     track, loads = CleanTrack(spark, f"{out}/clean_orders"), SourceLoads(spark, landing_root, f"{out}/raw_orders", [ORDERS])
     raw = read_table(spark, tables_dir, "raw_orders").select(*RAW_ORDERS_SCHEMA.names)
     compared = versions.published(spark, out)
-    if compared is None:
+    is_first = compared is None
+    if is_first:
         track.refresh(raw)
         first = track.version("clean")
         compared = {"before": first, "after": first}
@@ -102,7 +103,9 @@ def backfill_restatement(spark: SparkSession, tables_dir: str, landing_root: str
     loads.run()
     landed = loads.files().select("file_name", F.col("loaded_at").alias("landed_at"))
     appended = loads.table("orders").join(landed, "file_name").withColumnRenamed("file_name", "source_file")
-    track.refresh(raw.unionByName(appended.select(*raw.columns)))
+    appended = with_defaults(appended, raw.schema, {})
+    # A first run has just taken in the stored orders.
+    track.refresh(appended if is_first else raw.unionByName(appended), added=is_first)
     if track.version("clean") != compared["after"]:
         compared = {"before": compared["after"], "after": track.version("clean")}
         versions.publish(spark, out, compared)

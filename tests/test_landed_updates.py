@@ -124,3 +124,23 @@ def test_a_changed_dimension_takes_one_look_at_the_orders_of_its_groups(spark, t
     full.run(raw, **tables)
     for name in [*builds.TRACK_REPORTS, "clean"]:
         assert bag(track.read(name)) == bag(full.read(name)), name
+
+
+def test_a_first_backfill_reads_stored_orders_for_the_first_clean_table_only(spark, scratch_dir, monkeypatch):
+    # The stored orders hold rows of a file that lands again with another row.
+    rows = [(name, "2026-01-01 10:00:00", "C1", "P1", "S1", 1, None, None, None, "landing/a.csv", dt.datetime(2026, 1, 5))
+            for name in ("O1", "O1", None)]
+    spark.createDataFrame(rows, RAW_ORDERS_SCHEMA).write.parquet(f"{scratch_dir}/tables/raw_orders.parquet")
+    land(f"{scratch_dir}/root", "landing/a.csv", "order_id,order_ts,product_id,quantity\nO2,2026-01-01 10:00:00,P1,1\n,,P1,1\n")
+    read, commit = {}, versions.commit_new_version
+
+    def observed(session, table, df, **more):
+        read.setdefault(os.path.basename(table), []).append(any("raw_orders.parquet" in file for file in df.inputFiles()))
+        return commit(session, table, df, **more)
+
+    monkeypatch.setattr(versions, "commit_new_version", observed)
+    for _ in range(2):
+        result = landed_updates.backfill_restatement(spark, f"{scratch_dir}/tables", f"{scratch_dir}/root", f"{scratch_dir}/out")
+        assert [tuple(r)[1:3] for r in result.collect()] == [(1, 2)]
+        # The second run finds every file as it was.
+        assert read["landed"] == [False] and read["state"] == [True, False]
